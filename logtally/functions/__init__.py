@@ -14,4 +14,4 @@ from logtally.functions.expressions import (
     utc_hour_start,
     with_time_partitions,
 )
-from logtally.functions.ip import ip_key, network_bounds
+from logtally.functions.ip import hex_prefix, with_ip_key, with_network_key

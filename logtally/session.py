@@ -10,28 +10,33 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
-def shared_dir(spark: SparkSession, name: str) -> str:
-    """Return a fresh folder under the cluster's shared checkpoint folder.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, registering one only where none is set.
 
-    Jobs that must cut lineage or stage a table write below
-    ``spark.checkpoint.dir``.  When the session has none and runs in local
-    mode, a local folder is made and registered as the checkpoint folder;
-    on a cluster the setting is required, since a machine-local folder is
-    not visible to the executors.
+    On a cluster ``spark.checkpoint.dir`` must name a folder every executor
+    can reach; only a local-mode session gets a local folder made for it.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
-    if not base:
-        conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
-        if conf_dir:
-            sc.setCheckpointDir(conf_dir)
-        elif sc.master.startswith("local"):
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="logtally-ckpt-"))
-        else:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-            )
-        base = sc.getCheckpointDir()
+    if base:
+        return base
+    conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
+    if conf_dir:
+        sc.setCheckpointDir(conf_dir)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="logtally-ckpt-"))
+    else:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+    return sc.getCheckpointDir()
+
+
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """Return a fresh folder under the cluster's shared checkpoint folder.
+
+    Jobs that must stage a table write below the checkpoint folder, which
+    :func:`ensure_checkpoint_dir` provides.
+    """
+    base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 

@@ -224,28 +224,47 @@ def _per_layout(layout_col: Column | None, compiled: list[CompiledLayout], value
     return expr
 
 
-def _parse(line: Column, layout_col: Column | None, compiled: list[CompiledLayout]) -> Column:
+def parse_lines(
+    df: DataFrame,
+    compiled: list[CompiledLayout],
+    line: str = "line",
+    layout_col: str | None = None,
+    out: str = "p",
+) -> DataFrame:
+    """Add the parse struct ``out`` to a frame of text lines.
+
+    The work is staged as a few successive columns (rewritten line, field
+    array, raw fields, typed struct) so that each step runs once per line.
+    """
+    lay = F.col(layout_col) if layout_col else None
+
     # Each matching line is rewritten to "\n" + fields joined by "\n": a text
     # line holds no newline, so the split is exact and the leading newline
     # marks a match.
     def replacement(c: CompiledLayout) -> str:
         return _SEP + _SEP.join(f"${i}" for i in range(1, c.n_groups + 1))
 
-    regex = _per_layout(layout_col, compiled, lambda c: c.regex)
-    rewritten = F.regexp_replace(line, regex, _per_layout(layout_col, compiled, replacement))
-    parts = F.split(F.substring(rewritten, 2, 1 << 30), _SEP)
-    n_groups = _per_layout(layout_col, compiled, lambda c: c.n_groups)
-    matched = rewritten.startswith(_SEP) & (F.size(parts) == n_groups)
+    regex = _per_layout(lay, compiled, lambda c: c.regex)
+    df = df.withColumn("_rw", F.regexp_replace(F.col(line), regex, _per_layout(lay, compiled, replacement)))
+    n_groups = _per_layout(lay, compiled, lambda c: c.n_groups)
+    df = df.withColumn("_parts", F.split(F.substring(F.col("_rw"), 2, 1 << 30), _SEP)).withColumn(
+        "_matched", F.col("_rw").startswith(_SEP) & (F.size("_parts") == n_groups)
+    )
+    parts = F.col("_parts")
+    raw_cols = {
+        f"_r_{name}": F.get(parts, _per_layout(lay, compiled, lambda c, n=name: c.groups.get(n)) - 1)
+        for name in _RAW_FIELDS
+    }
+    raw_cols["_mode"] = _per_layout(lay, compiled, lambda c: c.request_mode)
+    df = df.drop("_rw").withColumns(raw_cols).drop("_parts")
 
     def raw(name: str) -> Column:
-        idx = _per_layout(layout_col, compiled, lambda c: c.groups.get(name))
-        return F.get(parts, idx - 1)
+        return F.col(f"_r_{name}")
 
-    mode = _per_layout(layout_col, compiled, lambda c: c.request_mode)
-    out: dict[str, Column] = {}
-    out["remote_addr"] = _dash_null(raw("remote_addr"))
-    time_text = raw("time")
-    out["timestamp"] = F.try_to_timestamp(time_text, F.lit(TIME_FORMAT))
+    mode = F.col("_mode")
+    out_cols: dict[str, Column] = {}
+    out_cols["remote_addr"] = _dash_null(raw("remote_addr"))
+    out_cols["timestamp"] = F.try_to_timestamp(raw("time"), F.lit(TIME_FORMAT))
 
     # %r: method before the first space, protocol after the last, target between.
     req = raw("request")
@@ -256,62 +275,66 @@ def _parse(line: Column, layout_col: Column | None, compiled: list[CompiledLayou
     is_line = mode == "line"
     is_parts = mode == "parts"
     request_ok = F.when(is_line, line_dash | req.rlike(shape)).otherwise(F.lit(True))
-    out["method"] = (
+    out_cols["method"] = (
         F.when(is_line & ~line_dash, F.regexp_extract(req, shape, 1))
         .when(is_parts & ~parts_dash, raw("method"))
     )
-    out["target"] = (
+    out_cols["target"] = (
         F.when(is_line & ~line_dash, _unescape(F.regexp_extract(req, shape, 2)))
         .when(
             is_parts & ~parts_dash & (raw("url_path").isNotNull() | raw("url_query").isNotNull()),
             F.concat(F.coalesce(raw("url_path"), F.lit("")), F.coalesce(raw("url_query"), F.lit(""))),
         )
     )
-    out["protocol"] = (
+    out_cols["protocol"] = (
         F.when(is_line & ~line_dash, F.regexp_extract(req, shape, 3))
         .when(is_parts & ~parts_dash, raw("protocol"))
     )
-    out["scheme"] = F.when(~(is_parts & parts_dash), raw("scheme"))
-    out["server_host"] = F.when(~(is_parts & parts_dash), raw("server_host"))
-
-    status_text = raw("status")
-    bytes_text = raw("bytes")
-    duration_text = raw("duration")
-    out["status"] = status_text.try_cast("int")
-    out["body_bytes_sent"] = _dash_null(bytes_text).try_cast("bigint")
-    out["http_referer"] = _unescape(_dash_null(raw("referer")))
-    out["http_user_agent"] = _unescape(_dash_null(raw("agent")))
-    out["duration"] = duration_text.try_cast("bigint")
+    out_cols["scheme"] = F.when(~(is_parts & parts_dash), raw("scheme"))
+    out_cols["server_host"] = F.when(~(is_parts & parts_dash), raw("server_host"))
+    out_cols["status"] = raw("status").try_cast("int")
+    out_cols["body_bytes_sent"] = _dash_null(raw("bytes")).try_cast("bigint")
+    out_cols["http_referer"] = _unescape(_dash_null(raw("referer")))
+    out_cols["http_user_agent"] = _unescape(_dash_null(raw("agent")))
+    out_cols["duration"] = raw("duration").try_cast("bigint")
+    typed = {f"_t_{k}": v for k, v in out_cols.items()}
+    typed["_req_ok"] = request_ok
+    df = df.withColumns(typed)
+
+    def t(name: str) -> Column:
+        return F.col(f"_t_{name}")
 
     ok = (
-        matched
-        & request_ok
-        & (time_text.isNull() | out["timestamp"].isNotNull())
-        & (status_text.isNull() | out["status"].isNotNull())
-        & (bytes_text.isNull() | (bytes_text == "-") | out["body_bytes_sent"].isNotNull())
-        & (duration_text.isNull() | out["duration"].isNotNull())
+        F.col("_matched")
+        & F.col("_req_ok")
+        & (raw("time").isNull() | t("timestamp").isNotNull())
+        & (raw("status").isNull() | t("status").isNotNull())
+        & (raw("bytes").isNull() | (raw("bytes") == "-") | t("body_bytes_sent").isNotNull())
+        & (raw("duration").isNull() | t("duration").isNotNull())
     )
-    ok = F.coalesce(ok, F.lit(False))
-    cols = [ok.alias("ok")]
+    df = df.withColumn("_ok", F.coalesce(ok, F.lit(False)))
+    cols = [F.col("_ok").alias("ok")]
     for name, dtype in PARSED_FIELDS:
-        cols.append(F.when(ok, out[name]).cast(dtype).alias(name))
-    return F.struct(*cols)
+        cols.append(F.when(F.col("_ok"), t(name)).cast(dtype).alias(name))
+    helper = ["_matched", "_mode", "_req_ok", "_ok"] + list(raw_cols) + list(typed)
+    return df.withColumn(out, F.struct(*cols)).drop(*[c for c in helper if c != out])
 
 
-def parse_line(line, layout: str | None) -> Column:
-    """Parse a text column by one ``layout`` into a struct of typed fields.
+def parse_line(df: DataFrame, layout: str | None, line: str = "line", out: str = "p") -> DataFrame:
+    """Parse column ``line`` of ``df`` by one ``layout`` into the struct column ``out``.
 
     The struct carries ``ok`` (the line is parsable) and the fields of
     :data:`PARSED_FIELDS`; fields the layout lacks are NULL.  A line is
     parsable when it matches the layout, its time is a real date and its
     numbers are numbers.
     """
-    line = F.col(line) if isinstance(line, str) else line
-    return _parse(line, None, [compile_layout(layout)])
+    return parse_lines(df, [compile_layout(layout)], line=line, out=out)
 
 
-def parse_by_file_layout(layouts: list[str], line: str = "line", layout_col: str = "layout") -> Column:
-    """Parse each line by the layout named in its ``layout_col``.
+def parse_by_file_layout(
+    df: DataFrame, layouts: list[str], line: str = "line", layout_col: str = "layout", out: str = "p"
+) -> DataFrame:
+    """Parse each line by the layout named in its ``layout_col`` column.
 
     ``layouts`` lists the distinct layouts that occur; each is compiled once
     on the driver, and a line whose layout is not listed is unparsable.
@@ -320,5 +343,18 @@ def parse_by_file_layout(layouts: list[str], line: str = "line", layout_col: str
     for c, name in zip(compiled, layouts):
         c.layout = name
     if not compiled:
-        return F.struct(F.lit(False).alias("ok"), *[F.lit(None).cast(t).alias(n) for n, t in PARSED_FIELDS])
-    return _parse(F.col(line), F.col(layout_col), compiled)
+        return df.withColumn(
+            out, F.struct(F.lit(False).alias("ok"), *[F.lit(None).cast(t).alias(n) for n, t in PARSED_FIELDS])
+        )
+    return parse_lines(df, compiled, line=line, layout_col=layout_col, out=out)
+
+
+def parsed_only(df: DataFrame, keep: list[str], struct: str = "p") -> DataFrame:
+    """Rows whose parse struct is ``ok``, with its fields as columns after ``keep``.
+
+    The selection is a generator (``inline`` of a zero- or one-element
+    array) rather than a filter, so the optimizer cannot copy the parse
+    expressions into a pushed-down predicate: each line is parsed once.
+    """
+    ok_only = F.filter(F.array(F.col(struct)), lambda s: s["ok"])
+    return df.select(*keep, F.inline(ok_only)).drop("ok")
