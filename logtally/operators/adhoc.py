@@ -63,28 +63,3 @@ def query_log_file(
     if with_columns:
         sql = f"SELECT {with_columns} FROM ({sql}) AS q"
     return spark.sql(sql, args=args or None)
-
-
-def _split_list(text: str) -> list[str]:
-    """Split a comma-separated SQL list at top-level commas."""
-    out, depth, cur, quote = [], 0, [], None
-    for ch in text:
-        if quote:
-            cur.append(ch)
-            if ch == quote:
-                quote = None
-            continue
-        if ch in ("'", '"', "`"):
-            quote = ch
-        elif ch == "(":
-            depth += 1
-        elif ch == ")":
-            depth -= 1
-        elif ch == "," and depth == 0:
-            out.append("".join(cur).strip())
-            cur = []
-            continue
-        cur.append(ch)
-    if "".join(cur).strip():
-        out.append("".join(cur).strip())
-    return out
