@@ -122,19 +122,21 @@ def unreadable_files(spark: SparkSession, root: str) -> DataFrame:
 def write_store(df: DataFrame, path: str, mode: str = "append", partitioned: bool = True) -> None:
     """Write stored rows to a store; ``mode`` is ``append`` (never replaces) or ``overwrite``.
 
-    Rows are range-partitioned by ``timestamp`` first, so each task writes a
-    contiguous stretch of time into one or two hour folders, a busy hour is
-    split across tasks instead of landing in one, and row groups carry
-    tight time statistics for later filters.  The range bounds come from a
-    sample taken once per write, so a retried task writes the same rows.
+    Rows are rebalanced on the hour columns before writing: adaptive
+    execution hashes them to tasks by hour, splits an hour that holds far
+    more rows than the rest across several tasks, and merges small ones, so
+    each task writes a few large files instead of one file per hour per
+    input split.  Within a task rows are sorted by time, which gives row
+    groups tight time statistics for later filters.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be append or overwrite, got {mode!r}")
-    rows = conform_to_stored(df).repartitionByRange("timestamp").sortWithinPartitions("timestamp")
-    writer = rows.write.mode(mode)
+    rows = conform_to_stored(df)
     if partitioned:
-        writer = writer.partitionBy(*PARTITION_COLUMNS)
-    writer.parquet(path)
+        rows = rows.hint("rebalance", *PARTITION_COLUMNS).sortWithinPartitions(*PARTITION_COLUMNS, "timestamp")
+        rows.write.mode(mode).partitionBy(*PARTITION_COLUMNS).parquet(path)
+    else:
+        rows.hint("rebalance").sortWithinPartitions("timestamp").write.mode(mode).parquet(path)
 
 
 def _day_key(d) -> int:
