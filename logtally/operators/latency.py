@@ -22,6 +22,9 @@ from logtally.operators.view import trailing_window
 
 SLOW_SECONDS = 1.0
 APPROX_ACCURACY = 10_000
+# Percentages at which the approximate sketch is read: the midpoints of 2,000
+# equal steps, fine enough to pick out each order statistic of up to 1,000 rows.
+APPROX_GRID = 2_000
 
 
 def sum_micros(col: str = "request_time") -> Column:
@@ -34,10 +37,34 @@ def mean_ms_from_micros(sum_us: Column, n: Column) -> Column:
     return round2(F.try_divide(sum_us.cast("double"), n.cast("double")) / 1000)
 
 
+def approx_continuous_percentile(sketch: Column, n: Column, q: float) -> Column:
+    """The continuous percentile ``q`` read from a grid sketch of ``n`` values.
+
+    ``sketch`` is ``percentile_approx(x, grid)`` over :data:`APPROX_GRID`
+    midpoints.  The order statistics around position ``q * (n - 1)`` are
+    looked up at the grid point inside their rank interval and interpolated
+    linearly, as the exact percentile does.  With up to 1,000 values the
+    sketch holds every value and the result is exact; beyond, the rank is
+    off by at most about 1/2,000 plus the sketch's 1/10,000.
+    """
+    pos = F.lit(q) * (n - 1)
+    lo = F.floor(pos)
+    hi = F.ceil(pos)
+
+    def element(i: Column) -> Column:
+        j = F.least(
+            F.greatest(F.floor((i + 0.5) / n * APPROX_GRID), F.lit(0)), F.lit(APPROX_GRID - 1)
+        ).cast("int")
+        return F.get(sketch, j)
+
+    return element(lo) + (pos - lo) * (element(hi) - element(lo))
+
+
 def _latency_aggs(approximate: bool = False) -> list[Column]:
     rt = F.col("request_time")
     if approximate:
-        pct = F.percentile_approx(rt, [0.95, 0.99], APPROX_ACCURACY)
+        grid = [(j + 0.5) / APPROX_GRID for j in range(APPROX_GRID)]
+        pct = F.percentile_approx(rt, grid, APPROX_ACCURACY)
     else:
         pct = F.percentile(rt, F.array(F.lit(0.95), F.lit(0.99)))
     return [
@@ -51,14 +78,19 @@ def _latency_aggs(approximate: bool = False) -> list[Column]:
     ]
 
 
-def _latency_columns() -> list[Column]:
+def _latency_columns(approximate: bool = False) -> list[Column]:
     n = F.col("request_count")
+    if approximate:
+        p95 = approx_continuous_percentile(F.col("_pct"), n, 0.95)
+        p99 = approx_continuous_percentile(F.col("_pct"), n, 0.99)
+    else:
+        p95, p99 = F.get(F.col("_pct"), 0), F.get(F.col("_pct"), 1)
     return [
         "path",
         "request_count",
         mean_ms_from_micros(F.col("_sum_us"), n).alias("avg_response_time"),
-        to_ms(F.get(F.col("_pct"), 0)).alias("p95_response_time"),
-        to_ms(F.get(F.col("_pct"), 1)).alias("p99_response_time"),
+        to_ms(p95).alias("p95_response_time"),
+        to_ms(p99).alias("p99_response_time"),
         to_ms(F.col("_max")).alias("max_response_time"),
         "slow_request_count",
         round2(F.col("slow_request_count") * 100.0 / n).alias("slow_request_rate"),
@@ -85,15 +117,15 @@ def slow_paths(
     """Paths with at least ``min_requests`` timed requests, slowest 95th percentile first.
 
     Rows with no recorded time (0) are left out.  ``limit=None`` keeps every
-    qualifying path; ``approximate`` uses ``percentile_approx`` for the tail
-    percentiles, within 1/10,000 of the rank.
+    qualifying path; ``approximate`` reads the tail percentiles from a
+    fixed-size sketch per path (see :func:`approx_continuous_percentile`).
     """
     agg = (
         _timed_rows(view, now, hours)
         .groupBy("path")
         .agg(*_latency_aggs(approximate))
         .where(F.col("request_count") >= min_requests)
-        .select(*_latency_columns())
+        .select(*_latency_columns(approximate))
     )
     ordered = agg.orderBy(F.col("p95_response_time").desc(), F.col("path").asc())
     return ordered.limit(limit) if limit is not None else ordered

@@ -197,6 +197,10 @@ def path_recommendations(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
     return diagnostics.path_recommendations(access_view(spark, tables_dir), now, hours, path)
 
 
+def path_report(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, hours: int = 24, path: str | None = None) -> DataFrame:
+    return diagnostics.path_report(access_view(spark, tables_dir), now, hours, path)
+
+
 # ------------------------------------------------------------------ geo
 
 
