@@ -56,10 +56,27 @@ def parse_text_lines(lines: DataFrame, files: DataFrame, layouts: list[str] | No
         layouts = _layouts(files)
     else:
         tf = tf.where(F.col("layout").isin(layouts))
-    joined = lines.join(tf, "file_id")
+    joined = spread_lines(lines).join(tf, "file_id")
     return parse_by_file_layout(joined, layouts)
 
 
+def spread_lines(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread lines that arrive in fewer splits than the cluster has cores.
+
+    A gzip file, or a table written as one row group, reads as a single
+    split and would be parsed by one task.  Such input is dealt round-robin
+    to ``min_partitions`` tasks (default: the default parallelism) and
+    sorted by file within each, so consecutive lines share a layout and its
+    compiled pattern.  Input that already has enough splits is left alone,
+    so large inputs pay no extra shuffle.
+    """
+    spark = lines.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= target:
+        return lines
+    return lines.repartition(target).sortWithinPartitions("file_id")
+
+
 def read_layout(lines: DataFrame, files: DataFrame, layout: str, extra: list[str] | None = None) -> DataFrame:
     """Parsable lines of the files whose layout is ``layout``, as typed fields."""
     parsed = parsed_only(parse_text_lines(lines, files, [layout]), ["file_id", "line_no"])

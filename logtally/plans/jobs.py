@@ -278,18 +278,22 @@ def convert_text_logs_flat(spark: SparkSession, tables_dir: str, store: str | No
 # ----------------------------------------------------------- JSON logs
 
 
+def _json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.spread_lines(table(spark, tables_dir, "json_lines"))
+
+
 def read_json_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _read_json_log(table(spark, tables_dir, "json_lines"), keep=["line_id"])
+    return _read_json_log(_json_lines(spark, tables_dir), keep=["line_id"])
 
 
 def split_request(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return split_request_lines(table(spark, tables_dir, "json_lines"))
+    return split_request_lines(_json_lines(spark, tables_dir))
 
 
 def convert_json_logs(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Convert every collected JSON line into an hour-partitioned store; returns what it holds."""
     path = _store_path(spark, store, "json-store")
-    ingest.convert_json_logs(table(spark, tables_dir, "json_lines"), path, quarantine=path + "-quarantine")
+    ingest.convert_json_logs(_json_lines(spark, tables_dir), path, quarantine=path + "-quarantine")
     return parquet_store.read_store(spark, path)
 
 

@@ -156,7 +156,14 @@ def compile_layout(layout: str | None) -> CompiledLayout:
             if not in_quotes:
                 raise ValueError(f"directive {text} must be quoted in the layout")
             out.request_mode = "line"
-            emit(capture("request", _QUOTED[1:-1]))
+            # "-", or method before the first space, protocol after the last
+            # space and the target (escapes allowed) between them.
+            whole = capture("request", "@")
+            dash = capture("request_dash", "-")
+            method = capture("method", r'[^ "\\]+')
+            target = capture("target", r'[^"\\]*(?:\\.[^"\\]*)*')
+            protocol = capture("protocol", r'[^ "\\]+')
+            emit(whole.replace("@", f"{dash}|{method} {target} {protocol}"))
         elif code == "m":
             out.request_mode = "parts"
             section_has_parts = True
@@ -200,7 +207,8 @@ def compile_layout(layout: str | None) -> CompiledLayout:
 
 
 def _unescape(col: Column) -> Column:
-    return F.regexp_replace(col, r'\\(["\\])', "$1")
+    """Read \\" as a quote and \\\\ as a backslash; text without a backslash is returned as is."""
+    return F.when(col.contains("\\"), F.regexp_replace(col, r'\\(["\\])', "$1")).otherwise(col)
 
 
 def _dash_null(col: Column) -> Column:
@@ -208,7 +216,7 @@ def _dash_null(col: Column) -> Column:
 
 
 _RAW_FIELDS = [
-    "remote_addr", "time", "request", "method", "scheme", "server_host", "url_path",
+    "remote_addr", "time", "request", "target", "method", "scheme", "server_host", "url_path",
     "url_query", "protocol", "request_dash", "status", "bytes", "referer", "agent", "duration",
 ]
 
@@ -266,30 +274,21 @@ def parse_lines(
     out_cols["remote_addr"] = _dash_null(raw("remote_addr"))
     out_cols["timestamp"] = F.try_to_timestamp(raw("time"), F.lit(TIME_FORMAT))
 
-    # %r: method before the first space, protocol after the last, target between.
-    req = raw("request")
-    shape = r"^([^ ]+) (.*) ([^ ]+)$"
-    line_dash = req == "-"
-    # %m %U%q %H ...: separate parts, or a lone "-".
-    parts_dash = raw("request_dash") == "-"
+    # A request of "-" (either form) leaves method, target and protocol NULL.
+    dash = raw("request_dash") == "-"
     is_line = mode == "line"
     is_parts = mode == "parts"
-    request_ok = F.when(is_line, line_dash | req.rlike(shape)).otherwise(F.lit(True))
-    out_cols["method"] = (
-        F.when(is_line & ~line_dash, F.regexp_extract(req, shape, 1))
-        .when(is_parts & ~parts_dash, raw("method"))
-    )
+    request_ok = F.lit(True)
+    out_cols["method"] = F.when(~dash, raw("method"))
     out_cols["target"] = (
-        F.when(is_line & ~line_dash, _unescape(F.regexp_extract(req, shape, 2)))
+        F.when(is_line & ~dash, _unescape(raw("target")))
         .when(
-            is_parts & ~parts_dash & (raw("url_path").isNotNull() | raw("url_query").isNotNull()),
+            is_parts & ~dash & (raw("url_path").isNotNull() | raw("url_query").isNotNull()),
             F.concat(F.coalesce(raw("url_path"), F.lit("")), F.coalesce(raw("url_query"), F.lit(""))),
         )
     )
-    out_cols["protocol"] = (
-        F.when(is_line & ~line_dash, F.regexp_extract(req, shape, 3))
-        .when(is_parts & ~parts_dash, raw("protocol"))
-    )
+    out_cols["protocol"] = F.when(~dash, raw("protocol"))
+    parts_dash = dash
     out_cols["scheme"] = F.when(~(is_parts & parts_dash), raw("scheme"))
     out_cols["server_host"] = F.when(~(is_parts & parts_dash), raw("server_host"))
     out_cols["status"] = raw("status").try_cast("int")
