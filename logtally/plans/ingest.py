@@ -82,7 +82,7 @@ def read_layout(lines: DataFrame, files: DataFrame, layout: str, extra: list[str
     parsed = parsed_only(parse_text_lines(lines, files, [layout]), ["file_id", "line_no"])
     cols = list(READ_COLUMNS)
     if extra:
-        cols = cols[:6] + list(extra) + cols[6:]
+        cols = cols[:5] + list(extra) + cols[5:]
     return parsed.select(*cols)
 
 
@@ -175,13 +175,9 @@ def convert_text_logs(
 
 def newest_stored(spark: SparkSession, store: str):
     """The newest timestamp of a store, or None when it holds nothing."""
-    try:
-        row = read_store(spark, store).agg(F.max("timestamp").alias("m")).collect()[0]
-    except Exception as exc:  # a store that does not exist yet is empty
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    return row["m"]
+    from logtally.sources.parquet_store import newest_in_store
+
+    return newest_in_store(spark, store)
 
 
 def convert_incremental(

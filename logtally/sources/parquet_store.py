@@ -8,6 +8,7 @@ the same month.
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime, timezone
 
 import pyarrow.parquet as pq
@@ -139,6 +140,35 @@ def write_store(df: DataFrame, path: str, mode: str = "append", partitioned: boo
         rows.hint("rebalance").sortWithinPartitions("timestamp").write.mode(mode).parquet(path)
 
 
+_HOUR_DIRS = re.compile(r"/year=(\d+)/month=(\d+)/day=(\d+)/hour=(\d+)/")
+
+
+def newest_in_store(spark: SparkSession, path: str):
+    """The newest stored timestamp, or None for an empty or missing store.
+
+    In an hour-partitioned store every row sits in the folder of its own
+    hour, so the newest timestamp is in the newest hour folder: that folder
+    is found from the file listing Spark already holds, and only it is read.
+    A flat store is scanned (the timestamp column only).
+    """
+    try:
+        store = read_store(spark, path)
+        files = store.inputFiles()
+    except Exception as exc:  # a store that does not exist yet is empty
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+    if not files:
+        return None
+    hours = [tuple(int(x) for x in m.groups()) for m in (_HOUR_DIRS.search(f) for f in files) if m]
+    if len(hours) == len(files):
+        y, mo, d, h = max(hours)
+        store = store.where(
+            (F.col("year") == y) & (F.col("month") == mo) & (F.col("day") == d) & (F.col("hour") == h)
+        )
+    return store.agg(F.max("timestamp").alias("m")).collect()[0]["m"]
+
+
 def _day_key(d) -> int:
     return d.year * 10_000 + d.month * 100 + d.day
 
