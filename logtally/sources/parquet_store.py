@@ -173,12 +173,17 @@ def _day_key(d) -> int:
     return d.year * 10_000 + d.month * 100 + d.day
 
 
-def read_recent_partitions(spark: SparkSession, path: str, start_day: date | str) -> DataFrame:
+def read_recent_partitions(spark: SparkSession, path: str, start_day: date | str | None = None, now=None) -> DataFrame:
     """Rows of a partitioned store from ``start_day`` onward; older partitions are never opened.
 
-    The condition is stated on the partition columns alone, so Spark prunes
-    the folders while listing them.
+    ``start_day`` defaults to 30 days before ``now`` (the current time when
+    omitted).  The condition is stated on the partition columns alone, so
+    Spark prunes the folders while listing them.
     """
+    if start_day is None:
+        from logtally.operators.view import default_start
+
+        start_day = default_start(now).date()
     if isinstance(start_day, str):
         start_day = date.fromisoformat(start_day)
     if isinstance(start_day, datetime):

@@ -357,3 +357,14 @@ def parsed_only(df: DataFrame, keep: list[str], struct: str = "p") -> DataFrame:
     """
     ok_only = F.filter(F.array(F.col(struct)), lambda s: s["ok"])
     return df.select(*keep, F.inline(ok_only)).drop("ok")
+
+
+def read_text_log_files(spark, path: str, layout: str | None = None) -> DataFrame:
+    """Parse raw access-log text files under ``path`` (a file, folder or glob) by one layout.
+
+    Returns the parsable lines as ``file_name`` plus the typed fields.  Plain
+    text splits across tasks by size; a gzip file is read by one task, so
+    parse such files after spreading them (see ``logtally.plans.ingest``).
+    """
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    return parsed_only(parse_line(lines, layout), ["file_name"])

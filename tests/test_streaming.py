@@ -53,3 +53,12 @@ def test_live_hourly_figures_equal_batch(spark, sf001):
     live = js.hourly_from_rollup(spark, f"{work}/state")
     batch = hourly_stats(analysis_view(read_json_log(lines)), NOW, days=10_000)
     assert rows_of(live) == rows_of(batch)
+
+
+def test_json_texts_parse_back_to_the_rows(spark, sf001):
+    from logtally.schema import STORED_SCHEMA
+
+    rows = read_json_log(table(spark, sf001, "json_lines"), keep=["line_id"])
+    events = js.to_json_events(rows)
+    back = events.select("line_id", F.from_json("value", STORED_SCHEMA).alias("r")).select("line_id", "r.*")
+    assert rows_of(back) == rows_of(rows)

@@ -179,3 +179,16 @@ def test_stored_schema_splits_targets_and_scales_durations(spark):
     assert (rows[0].path, rows[0].query_string, rows[0].request_time) == ("/p", "a=1", 1.25)
     assert (rows[0].year, rows[0].month, rows[0].day, rows[0].hour) == (2026, 2, 1, 10)
     assert rows[1].path is None and rows[1].query_string is None and rows[1].request_time == 0.0
+
+
+def test_raw_text_files_read_like_the_lines_table(spark, sf001, tmp_path):
+    lines = table(spark, sf001, "access_lines")
+    files = table(spark, sf001, "log_files")
+    common = files.where("layout = 'common'").select("file_id")
+    raw = [r.line for r in lines.join(common, "file_id").orderBy("line_no").collect()]
+    (tmp_path / "access.log").write_text("\n".join(raw) + "\n")
+    from logtally.sources.text_logs import read_text_log_files
+
+    got = read_text_log_files(spark, str(tmp_path / "access.log"), "common").drop("file_name")
+    want = ingest.read_layout(lines, files, "common").drop("file_id", "line_no")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
