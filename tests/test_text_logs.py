@@ -189,6 +189,6 @@ def test_raw_text_files_read_like_the_lines_table(spark, sf001, tmp_path):
     (tmp_path / "access.log").write_text("\n".join(raw) + "\n")
     from logtally.sources.text_logs import read_text_log_files
 
-    got = read_text_log_files(spark, str(tmp_path / "access.log"), "common").drop("file_name")
     want = ingest.read_layout(lines, files, "common").drop("file_id", "line_no")
+    got = read_text_log_files(spark, str(tmp_path / "access.log"), "common").select(*want.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
