@@ -338,22 +338,34 @@ def custom_sql(spark: SparkSession, tables_dir: str, sql: str = DEFAULT_SQL, par
     return adhoc.custom_sql(spark, access_view(spark, tables_dir), sql, params)
 
 
-def query_log_file(spark: SparkSession, tables_dir: str, source: str = "parquet", **options) -> DataFrame:
+def query_log_file(spark: SparkSession, tables_dir: str, source: str = "parquet", path: str | None = None,
+                   layout: str | None = None, **options) -> DataFrame:
     """Query stored or raw log rows directly.
 
-    ``source="parquet"`` queries the stored table; ``source="text"`` the
-    parsed text lines.  Without options it lists the most frequent failing
-    (client, status, method, path) combinations, as an operator would.
+    With ``path``, the file is read as stored Parquet when its name ends in
+    ``.parquet`` (or ``source="parquet"`` is forced with a path), otherwise
+    as raw text parsed by ``layout`` (default ``combined``).  Without a path,
+    ``source="parquet"`` queries the folder's stored table and
+    ``source="text"`` its parsed text lines.  Without options it lists the
+    most frequent failing (client, status, method, path) combinations.
     """
-    if source == "parquet":
+    from logtally.sources.text_logs import read_text_log_files
+
+    if path is not None:
+        if path.endswith(".parquet") or source == "parquet-file":
+            rows = spark.read.parquet(path)
+        else:
+            rows = read_text_log_files(spark, path, layout)
+    elif source == "parquet":
         rows = table(spark, tables_dir, "access_log")
     else:
         rows = ingest.stored_rows_from_text(*_lines(spark, tables_dir))
     if not options:
         options = dict(
-            columns="remote_addr, status, method, path, count(*) AS cnt",
+            columns="remote_addr, status, method, path, count(*) AS cnt" if "path" in rows.columns
+            else "remote_addr, status, method, target AS path, count(*) AS cnt",
             predicate="status >= 400",
-            group_by="remote_addr, status, method, path",
+            group_by="remote_addr, status, method, " + ("path" if "path" in rows.columns else "target"),
             order_by="cnt DESC, remote_addr NULLS FIRST, status, method NULLS FIRST, path NULLS FIRST",
             limit=10,
             with_columns="remote_addr, status, method, path, cnt",
