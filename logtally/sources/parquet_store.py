@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 from datetime import date, datetime, timezone
 
+import logging
+
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,9 @@ from logtally.functions.expressions import with_time_partitions
 from logtally.schema import PARTITION_COLUMNS, STORED_COLUMNS, STORED_SCHEMA, VIEW_COLUMNS, VIEW_NAME
 
 
+_log = logging.getLogger("logtally")
+
+
 def conform_to_stored(df: DataFrame, fill: dict | None = None) -> DataFrame:
     """Select the stored columns by name, cast to the stored types; missing ones NULL.
 
@@ -69,13 +74,21 @@ _WIDE_SCHEMA = T.StructType(
 )
 
 
-def load_skipping_bad_files(spark: SparkSession, root: str) -> DataFrame:
+def load_skipping_bad_files(spark: SparkSession, root: str, report: bool = True) -> DataFrame:
     """Every readable Parquet file under ``root``, recursively, as stored rows.
 
-    Unreadable files are skipped (``ignoreCorruptFiles``); list them with
-    :func:`unreadable_files`.  Recursive listing drops partition folders,
-    so year, month, day and hour are derived again from ``timestamp``.
+    Unreadable files are skipped (``ignoreCorruptFiles``).  With ``report``
+    their footers are checked first, in parallel, and the skipped files are
+    logged as a warning (see :func:`unreadable_files` for them as a
+    DataFrame).  Recursive listing drops partition folders, so year, month,
+    day and hour are derived again from ``timestamp``.
     """
+    if report:
+        bad = unreadable_files(spark, root).collect()
+        if bad:
+            shown = "; ".join(f"{r.path} ({r.error})" for r in bad[:20])
+            more = f" and {len(bad) - 20} more" if len(bad) > 20 else ""
+            _log.warning("skipping %d unreadable Parquet file(s) under %s: %s%s", len(bad), root, shown, more)
     df = (
         spark.read.schema(_WIDE_SCHEMA)
         .option("recursiveFileLookup", "true")
