@@ -148,7 +148,11 @@ def converted_text_rows(
     rows = stored_rows_from_text(lines, files).where(F.col("timestamp") >= instant(_start_moment(start, now)))
     rows = rows.select(*STORED_COLUMNS)
     if networks is not None:
-        rows = geo_enrich(rows, networks)
+        # A parsed line's address is its first space-separated token, so the
+        # addresses to resolve come from a light pass over the raw lines and
+        # the full parse runs once.
+        first_tokens = lines.select(F.substring_index("line", " ", 1).alias("remote_addr"))
+        rows = geo_enrich(rows, networks, addresses=first_tokens)
     return rows
 
 

@@ -210,8 +210,10 @@ def geo_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def geo_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed text rows with country and city resolved from the networks."""
-    rows = ingest.stored_rows_from_text(table(spark, tables_dir, "access_lines"), table(spark, tables_dir, "log_files"))
-    enriched = geo.geo_enrich(rows, table(spark, tables_dir, "geo_networks"))
+    lines = table(spark, tables_dir, "access_lines")
+    rows = ingest.stored_rows_from_text(lines, table(spark, tables_dir, "log_files"))
+    first_tokens = lines.select(F.substring_index("line", " ", 1).alias("remote_addr"))
+    enriched = geo.geo_enrich(rows, table(spark, tables_dir, "geo_networks"), addresses=first_tokens)
     return enriched.select("file_id", "line_no", "remote_addr", "country", "city")
 
 

@@ -77,3 +77,15 @@ def test_abuse_report_blank_clients(spark):
     clients = spark.createDataFrame([(None, 5), ("", 4), ("10.0.3.3", 3)], "ip string, request_count long")
     got = {r.ip: (r.country, r.city) for r in abuse_geo(clients, _nets(spark)).collect()}
     assert got == {None: ("", ""), "": ("", ""), "10.0.3.3": ("NATION_0", "CITY_0")}
+
+
+def test_enriched_rows_agree_with_the_lookup(spark, sf001):
+    looked = {r.ip: (r.country, r.city) for r in jobs.geo_lookup(spark, sf001).collect()}
+    nets = [tuple(r) for r in table(spark, sf001, "geo_networks").collect()]
+    rows = jobs.geo_enrich(spark, sf001).collect()
+    assert rows and len({(r.file_id, r.line_no) for r in rows}) == len(rows)
+    for r in rows:
+        if r.remote_addr in (None, ""):
+            assert (r.country, r.city) == ("", "")
+        else:
+            assert (r.country, r.city) == looked.get(r.remote_addr, brute_lookup(nets, r.remote_addr))
