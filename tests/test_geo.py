@@ -6,6 +6,7 @@ from logtally.operators.geo import abuse_geo, geo_enrich, geo_lookup, stream_geo
 from logtally.plans import jobs
 from logtally.plans.tables import table
 
+# Networks and addresses in this file are made up for the test.
 NETWORKS = [
     ("10.0.0.0/16", "NATION_0", None, "CITY_0"),
     ("203.0.113.0/29", None, "NATION_1", None),

@@ -7,6 +7,7 @@ from logtally.plans import jobs
 from logtally.plans.tables import table
 from logtally.sources.json_logs import json_quarantine, read_json_log, split_request_lines
 
+# The collector lines in this file are made up for the test.
 GOOD = {
     "remote_addr": "192.0.2.1", "time_local": "31/Jan/2024:07:15:00 +0800", "request": "GET /a?x=1 HTTP/1.1",
     "status": 200, "body_bytes_sent": 512, "http_user_agent": "curl/8.5.0", "http_referer": "", "request_time": 1.25,

@@ -10,6 +10,7 @@ from logtally.operators import diagnostics, latency, traffic, visitors
 from logtally.operators.view import analysis_view, since_start_time, trailing_window
 from logtally.schema import STORED_SCHEMA
 
+# Requests in this file are made up for the test.
 NOW = datetime(2026, 3, 3, tzinfo=timezone.utc)
 
 

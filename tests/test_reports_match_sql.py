@@ -18,7 +18,7 @@ def test_matches_reference_sql(spark, request, name, which):
     assert same_rows(ours, theirs), f"{name}: {len(ours)} rows against {len(theirs)}"
 
 
-def test_columns_have_contract_types(spark, sf001):
+def test_columns_have_documented_types(spark, sf001):
     df = jobs.slow_paths(spark, sf001)
     assert [f.dataType.simpleString() for f in df.schema.fields] == [
         "string", "bigint", "double", "double", "double", "double", "bigint", "double", "double", "double",

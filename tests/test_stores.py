@@ -78,6 +78,7 @@ def test_load_skips_a_corrupt_file_and_reports_it(spark, sf001):
     root = _fresh("mixed")
     ps.write_store(table(spark, sf001, "access_log"), f"{root}/store")
     table(spark, sf001, "legacy_access_log").write.parquet(f"{root}/legacy")
+    # A corrupt file made up for the test: a Parquet name over bytes that are not Parquet.
     with open(f"{root}/legacy/broken.parquet", "wb") as fh:
         fh.write(b"made-up bytes that are not parquet")
     loaded = ps.load_skipping_bad_files(spark, root)

@@ -11,6 +11,7 @@ from logtally.plans import ingest, jobs
 from logtally.plans.tables import table
 from logtally.sources.text_logs import compile_layout, expand_layout, parse_by_file_layout, parse_line, parsed_only
 
+# The log lines in this file are made up for the test.
 LINES = {
     "common": '192.0.2.1 - - [31/Jan/2024:07:15:00 +0800] "GET /a?x=1 HTTP/1.1" 200 512',
     "combined": '192.0.2.1 - - [31/Jan/2024:07:15:00 +0800] "GET /a?x=1 HTTP/1.1" 200 512 "https://example.com/" "curl/8.5.0"',
