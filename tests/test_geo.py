@@ -90,3 +90,38 @@ def test_enriched_rows_agree_with_the_lookup(spark, sf001):
             assert (r.country, r.city) == ("", "")
         else:
             assert (r.country, r.city) == looked.get(r.remote_addr, brute_lookup(nets, r.remote_addr))
+
+
+def test_prefix_keys_agree_with_network_membership(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from logtally.functions.ip import hex_prefix, with_ip_key, with_network_key
+
+    rng = random.Random(7)
+    pairs = []
+    for _ in range(3000):
+        if rng.random() < 0.5:
+            base = rng.getrandbits(32)
+            bits = rng.randint(0, 32)
+            near = base ^ rng.getrandbits(max(1, 32 - bits + rng.choice([-2, 0, 2]))) if bits < 32 else base
+            addr = str(ipaddress.IPv4Address(near & 0xFFFFFFFF))
+            net = f"{ipaddress.IPv4Address(base)}/{bits}"
+        else:
+            base = rng.getrandbits(128)
+            bits = rng.randint(0, 128)
+            near = base ^ rng.getrandbits(max(1, 128 - bits + rng.choice([-3, 0, 3]))) if bits < 128 else base
+            a = ipaddress.IPv6Address(near & (2**128 - 1))
+            addr = a.exploded.upper() if rng.random() < 0.3 else str(a)
+            net = f"{ipaddress.IPv6Address(base)}/{bits}"
+        pairs.append((addr, net))
+    df = spark.createDataFrame(pairs, "addr string, net string")
+    df = with_network_key(with_ip_key(df, "addr", "k"), "net", "n")
+    got = df.select(
+        "addr", "net",
+        ((F.col("k.family") == F.col("n.family")) & (hex_prefix(F.col("k.hex"), F.col("n.prefix_len")) == F.col("n.key"))).alias("inside"),
+    ).collect()
+    for r in got:
+        expected = ipaddress.ip_address(r.addr) in ipaddress.ip_network(r.net, strict=False)
+        assert r.inside == expected, (r.addr, r.net)
