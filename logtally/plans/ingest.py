@@ -102,12 +102,21 @@ def read_with_diagnostics(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def to_stored_schema(parsed: DataFrame, keys: tuple[str, ...] = ("file_id", "line_no")) -> DataFrame:
+# Divisors turning a logged duration into seconds.
+DURATION_UNITS = {"ms": 1_000, "us": 1_000_000, "s": 1}
+
+
+def to_stored_schema(
+    parsed: DataFrame, keys: tuple[str, ...] = ("file_id", "line_no"), duration_unit: str = "ms"
+) -> DataFrame:
     """Map parsed fields (columns of the parse struct) to the 17 stored columns.
 
-    ``request_time`` is the duration read as milliseconds; country and city
-    are '' until geo enrichment.
+    ``request_time`` is the logged duration in seconds, the duration being
+    read as milliseconds unless ``duration_unit`` says ``us`` (Apache's
+    ``%D``) or ``s``; country and city are '' until geo enrichment.
     """
+    if duration_unit not in DURATION_UNITS:
+        raise ValueError(f"duration_unit must be one of {sorted(DURATION_UNITS)}, got {duration_unit!r}")
     out = parsed.select(
         *keys,
         F.col("remote_addr"),
@@ -120,17 +129,17 @@ def to_stored_schema(parsed: DataFrame, keys: tuple[str, ...] = ("file_id", "lin
         F.col("body_bytes_sent"),
         F.col("http_referer"),
         F.col("http_user_agent"),
-        (F.col("duration") / 1000).alias("request_time"),
+        (F.col("duration") / DURATION_UNITS[duration_unit]).alias("request_time"),
         F.lit("").alias("country"),
         F.lit("").alias("city"),
     )
     return with_time_partitions(out).select(*keys, *STORED_COLUMNS)
 
 
-def stored_rows_from_text(lines: DataFrame, files: DataFrame) -> DataFrame:
+def stored_rows_from_text(lines: DataFrame, files: DataFrame, duration_unit: str = "ms") -> DataFrame:
     """Every parsable text line as stored columns, keyed by file_id and line_no."""
     fields = parsed_only(parse_text_lines(lines, files), ["file_id", "line_no"])
-    return to_stored_schema(fields)
+    return to_stored_schema(fields, duration_unit=duration_unit)
 
 
 def _start_moment(start, now):
@@ -142,10 +151,10 @@ def _start_moment(start, now):
 
 
 def converted_text_rows(
-    lines: DataFrame, files: DataFrame, networks: DataFrame | None, start=None, now=None
+    lines: DataFrame, files: DataFrame, networks: DataFrame | None, start=None, now=None, duration_unit: str = "ms"
 ) -> DataFrame:
     """Parsable text lines from ``start`` on, with country and city from the networks."""
-    rows = stored_rows_from_text(lines, files).where(F.col("timestamp") >= instant(_start_moment(start, now)))
+    rows = stored_rows_from_text(lines, files, duration_unit).where(F.col("timestamp") >= instant(_start_moment(start, now)))
     rows = rows.select(*STORED_COLUMNS)
     if networks is not None:
         # A parsed line's address is its first space-separated token, so the
@@ -165,6 +174,7 @@ def convert_text_logs(
     now=None,
     overwrite: bool = False,
     partitioned: bool = True,
+    duration_unit: str = "ms",
 ) -> DataFrame:
     """Convert text lines into the store and return the rows this run adds.
 
@@ -172,7 +182,7 @@ def convert_text_logs(
     whole store only with ``overwrite``.  The conversion is deterministic,
     so the returned DataFrame recomputes exactly the rows written.
     """
-    rows = converted_text_rows(lines, files, networks, start, now)
+    rows = converted_text_rows(lines, files, networks, start, now, duration_unit)
     write_store(rows, store, mode="overwrite" if overwrite else "append", partitioned=partitioned)
     return rows
 
