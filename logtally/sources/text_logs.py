@@ -278,7 +278,6 @@ def parse_lines(
     dash = raw("request_dash") == "-"
     is_line = mode == "line"
     is_parts = mode == "parts"
-    request_ok = F.lit(True)
     out_cols["method"] = F.when(~dash, raw("method"))
     out_cols["target"] = (
         F.when(is_line & ~dash, _unescape(raw("target")))
@@ -288,16 +287,14 @@ def parse_lines(
         )
     )
     out_cols["protocol"] = F.when(~dash, raw("protocol"))
-    parts_dash = dash
-    out_cols["scheme"] = F.when(~(is_parts & parts_dash), raw("scheme"))
-    out_cols["server_host"] = F.when(~(is_parts & parts_dash), raw("server_host"))
+    out_cols["scheme"] = F.when(~dash, raw("scheme"))
+    out_cols["server_host"] = F.when(~dash, raw("server_host"))
     out_cols["status"] = raw("status").try_cast("int")
     out_cols["body_bytes_sent"] = _dash_null(raw("bytes")).try_cast("bigint")
     out_cols["http_referer"] = _unescape(_dash_null(raw("referer")))
     out_cols["http_user_agent"] = _unescape(_dash_null(raw("agent")))
     out_cols["duration"] = raw("duration").try_cast("bigint")
     typed = {f"_t_{k}": v for k, v in out_cols.items()}
-    typed["_req_ok"] = request_ok
     df = df.withColumns(typed)
 
     def t(name: str) -> Column:
@@ -305,7 +302,6 @@ def parse_lines(
 
     ok = (
         F.col("_matched")
-        & F.col("_req_ok")
         & (raw("time").isNull() | t("timestamp").isNotNull())
         & (raw("status").isNull() | t("status").isNotNull())
         & (raw("bytes").isNull() | (raw("bytes") == "-") | t("body_bytes_sent").isNotNull())
@@ -315,7 +311,7 @@ def parse_lines(
     cols = [F.col("_ok").alias("ok")]
     for name, dtype in PARSED_FIELDS:
         cols.append(F.when(F.col("_ok"), t(name)).cast(dtype).alias(name))
-    helper = ["_matched", "_mode", "_req_ok", "_ok"] + list(raw_cols) + list(typed)
+    helper = ["_matched", "_mode", "_ok"] + list(raw_cols) + list(typed)
     return df.withColumn(out, F.struct(*cols)).drop(*[c for c in helper if c != out])
 
 
