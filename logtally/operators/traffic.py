@@ -253,3 +253,23 @@ def user_agent_categories(view: DataFrame) -> DataFrame:
     return view.select("user_agent").distinct().select(
         "user_agent", user_agent_category("user_agent").alias("category")
     )
+
+
+def browser_stats(view: DataFrame, now=None, hours: int = 24) -> DataFrame:
+    """Requests of the window per user-agent category, with visitors and share of traffic.
+
+    Categories are those of :func:`user_agent_category` (Chrome, Firefox,
+    Safari, Edge, Mobile, Crawler, Other); there are seven at most, so the
+    grand-total window is small.
+    """
+    from logtally.functions.expressions import user_agent_category
+
+    _positive("hours", hours)
+    w = trailing_window(view, now, hours=hours)
+    agg = w.groupBy(user_agent_category("user_agent").alias("browser_type")).agg(
+        F.count(F.lit(1)).alias("count"), F.count_distinct("ip").alias("unique_ips")
+    )
+    total = F.sum("count").over(Window.partitionBy())
+    return agg.select(
+        "browser_type", "count", "unique_ips", (F.col("count") * 100.0 / total).alias("percentage")
+    ).orderBy(F.col("count").desc(), "browser_type")

@@ -77,6 +77,10 @@ def top_countries(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, hours:
     return traffic.top_countries(access_view(spark, tables_dir), now, hours, limit)
 
 
+def browser_stats(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, hours: int = 24) -> DataFrame:
+    return traffic.browser_stats(access_view(spark, tables_dir), now, hours)
+
+
 def suspicious_ips(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, threshold: int = 100) -> DataFrame:
     return traffic.suspicious_ips(access_view(spark, tables_dir), now, threshold)
 
