@@ -160,12 +160,18 @@ def hourly_from_rollup(spark: SparkSession, state: str) -> DataFrame:
 
 def start_window_rows(parsed: DataFrame, state: str, checkpoint: str, now=None, hours: int = 1,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Keep the analysis rows of the trailing window, per micro-batch, for the live reports."""
-    start = instant(to_utc_datetime(now) - timedelta(hours=hours))
-    rows = analysis_view(parsed.select(*STORED_COLUMNS)).where(F.col("timestamp") >= start)
+    """Keep the analysis rows of the trailing window, per micro-batch, for the live reports.
+
+    The window's lower bound is taken when each micro-batch runs (from
+    ``now``, or the current time when ``now`` is None), so a long-running
+    stream keeps only recent rows; the reports apply their own bound again
+    when they read.
+    """
+    rows = analysis_view(parsed.select(*STORED_COLUMNS))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state}/rows/batch={batch_id}")
+        start = instant(to_utc_datetime(now) - timedelta(hours=hours))
+        batch.where(F.col("timestamp") >= start).write.mode("overwrite").parquet(f"{state}/rows/batch={batch_id}")
 
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, None, trigger)

@@ -16,7 +16,7 @@ ONCE = {"availableNow": True}
 
 
 def _land(lines, landing, part):
-    lines.select(*[f.name for f in JSON_LINE_SCHEMA.fields]).coalesce(1).write.parquet(f"{landing}/lines-{part}")
+    lines.select(*[f.name for f in JSON_LINE_SCHEMA.fields]).write.parquet(f"{landing}/lines-{part}")
 
 
 def test_stream_to_parquet_survives_a_restart(spark, sf001):
