@@ -18,7 +18,7 @@ from logtally.operators import view as views
 from logtally.plans import ingest
 from logtally.plans.dashboard import site_dashboard as _site_dashboard
 from logtally.plans.tables import DEFAULT_NOW, access_view, table
-from logtally.session import shared_dir, to_utc_datetime, window_start
+from logtally.session import shared_dir, to_utc_datetime
 from logtally.sources import parquet_store
 from logtally.sources.json_logs import read_json_log as _read_json_log
 from logtally.sources.json_logs import split_request_lines

@@ -4,7 +4,6 @@ percentile interpolation, constant columns, partition independence."""
 from datetime import datetime, timedelta, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from logtally.operators import diagnostics, latency, traffic, visitors
 from logtally.operators.view import analysis_view, since_start_time, trailing_window
