@@ -55,23 +55,27 @@ def trailing_window(
     now=None,
     hours: int | None = 24,
     days: int | None = None,
-    prune_partitions: bool = False,
+    prune_partitions: bool = True,
 ) -> DataFrame:
     """Rows with ``timestamp >= now - hours`` (or ``days``), bound included, no upper bound.
 
-    With ``prune_partitions`` the same bound is also stated on the
-    year/month/day/hour columns, so that a Hive-partitioned store skips
-    older partitions instead of opening them.  Only use it when those
-    columns are the UTC parts of ``timestamp``.
+    With ``prune_partitions`` (the default) the same bound is also stated on
+    the year/month/day/hour columns when the rows have them, so that a
+    Hive-partitioned store skips older hour folders while listing instead of
+    opening their files.  This relies on those columns being the UTC parts
+    of ``timestamp``, as every writer of the store makes them; rows where
+    any of them is NULL are kept and judged by ``timestamp`` alone.
     """
     if days is not None:
         hours = days * 24
     start = window_start(now, hours)
     out = view.where(F.col("timestamp") >= start)
-    if prune_partitions:
+    parts = ["year", "month", "day", "hour"]
+    if prune_partitions and all(c in view.columns for c in parts):
         first = to_utc_datetime(now) - timedelta(hours=hours)
         key = first.year * 1_000_000 + first.month * 10_000 + first.day * 100 + first.hour
-        out = out.where(hour_key("year", "month", "day", "hour") >= F.lit(key))
+        unknown = F.col("year").isNull() | F.col("month").isNull() | F.col("day").isNull() | F.col("hour").isNull()
+        out = out.where(unknown | (hour_key("year", "month", "day", "hour") >= F.lit(key)))
     return out
 
 

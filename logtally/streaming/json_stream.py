@@ -213,7 +213,7 @@ def start_refresh_reports(parsed: DataFrame, store: str, reports: str, checkpoin
             f"{store}/batch={batch_id}"
         )
         stored = analysis_view(spark.read.parquet(store).select(*STORED_COLUMNS))
-        recent = trailing_window(stored, now, days=7, prune_partitions=True)
+        recent = trailing_window(stored, now, days=7)
         traffic.realtime_stats(recent, now).write.mode("overwrite").parquet(f"{reports}/realtime_stats")
         traffic.top_paths(recent, now).write.mode("overwrite").parquet(f"{reports}/top_paths")
         traffic.hourly_stats(recent, now).write.mode("overwrite").parquet(f"{reports}/hourly_stats")

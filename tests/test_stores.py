@@ -114,3 +114,19 @@ def test_load_parquet_logs_aligns_by_name(spark, sf001):
     assert got.schema["status"].dataType.simpleString() == "int"
     legacy = got.where("country is null")
     assert legacy.count() == table(spark, sf001, "legacy_access_log").count()
+
+
+def test_reports_over_a_partitioned_store_prune_folders(spark, sf001):
+    from logtally.operators import traffic
+
+    store = _fresh("pruned")
+    logs = table(spark, sf001, "access_log")
+    ps.write_store(logs, store)
+    view = ps.register_view(spark, store, "access_logs_pruned")
+    report = traffic.top_paths(view, now="2026-03-03 00:00:00")
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "year" in filters and "hour" in filters
+    from logtally.plans import jobs as j
+
+    assert rows_of(report) == rows_of(j.top_paths(spark, sf001))
