@@ -27,6 +27,7 @@ from logtally.operators.view import analysis_view
 from logtally.schema import JSON_LINE_SCHEMA, PARTITION_COLUMNS, STORED_COLUMNS
 from logtally.session import instant, to_utc_datetime
 from logtally.sources.json_logs import json_quarantine, read_json_log
+from logtally.sources.parquet_store import STORE_CODEC
 
 FLUSH_BYTES = 10 * 1024 * 1024
 FLUSH_INTERVAL = "300 seconds"
@@ -68,13 +69,15 @@ def _start(writer, path: str | None, trigger: dict | None) -> StreamingQuery:
 def start_parquet_sink(parsed: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Write parsed rows to Parquet partitioned by event hour (a late line lands in its own hour).
 
-    The default trigger flushes every 300 s; with the source's
+    Files are zstd-compressed like the batch store.  The default trigger
+    flushes every 300 s; with the source's
     ``maxBytesPerTrigger`` a batch holds at most about 10 MiB of lines.
     """
     rows = parsed.select(*STORED_COLUMNS)
     writer = (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
+        .option("compression", STORE_CODEC)
         .partitionBy(*PARTITION_COLUMNS)
         .outputMode("append")
     )
