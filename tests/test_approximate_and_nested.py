@@ -56,3 +56,16 @@ def test_path_report_gathers_the_flat_sections(spark, sf01):
     assert sorted(map(tuple, login.top_clients)) == sorted(tuple(c)[1:] for c in clients)
     counts = [s["count"] for s in login.status_distribution]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_report_recommendations_equal_the_standalone_rules(spark, odd):
+    view = access_view(spark, odd)
+    standalone = sorted(tuple(r) for r in diagnostics.path_recommendations(view, DEFAULT_NOW).collect())
+    nested = sorted(
+        (r.path,) + tuple(x)
+        for r in diagnostics.path_report(view, DEFAULT_NOW).collect()
+        for x in r.recommendations
+    )
+    assert len(standalone) == len(nested) and standalone
+    for a, b in zip(standalone, nested):
+        assert a[:3] == b[:3] and abs(a[3] - b[3]) <= 1e-9 * max(1.0, abs(a[3]))
