@@ -64,3 +64,15 @@ def test_abuse_report_is_suspicious_ips_plus_place(spark, sf01):
     abuse = jobs.abuse_report(spark, sf01, threshold=10)
     plain = jobs.suspicious_ips(spark, sf01, threshold=10)
     assert rows_of(abuse.drop("country", "city")) == rows_of(plain)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf01):
+    names = ["hourly_stats", "visitor_trend", "path_peak_hour", "path_detail", "hourly_visitors", "visitor_summary"]
+    before = {n: rows_of(getattr(jobs, n)(spark, sf01)) for n in names}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+        after = {n: rows_of(getattr(jobs, n)(spark, sf01)) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
