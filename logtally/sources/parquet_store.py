@@ -29,14 +29,17 @@ def conform_to_stored(df: DataFrame, fill: dict | None = None) -> DataFrame:
     """Select the stored columns by name, cast to the stored types; missing ones NULL.
 
     ``fill`` gives literal values for columns the input lacks (for instance
-    ``{"country": ""}``).  Extra input columns are dropped.
+    ``{"country": ""}``).  Extra input columns are dropped.  Casts are
+    ``try_cast``: a value that does not fit (a 64-bit status beyond the
+    INT range) becomes NULL instead of failing the job.
     """
     fill = fill or {}
     present = set(df.columns)
     cols = []
     for f in STORED_SCHEMA.fields:
         if f.name in present:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+            same = df.schema[f.name].dataType == f.dataType
+            cols.append((F.col(f.name) if same else F.col(f.name).try_cast(f.dataType)).alias(f.name))
         elif f.name in fill:
             cols.append(F.lit(fill[f.name]).cast(f.dataType).alias(f.name))
         else:

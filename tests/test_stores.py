@@ -130,3 +130,10 @@ def test_reports_over_a_partitioned_store_prune_folders(spark, sf001):
     from logtally.plans import jobs as j
 
     assert rows_of(report) == rows_of(j.top_paths(spark, sf001))
+
+
+def test_narrowing_a_too_large_status_gives_null(spark):
+    # Rows made up for the test: an older writer's 64-bit status beyond the INT range.
+    legacy = spark.createDataFrame([(None, 200), (None, 2**40)], "timestamp timestamp, status bigint")
+    got = [r.status for r in ps.conform_to_stored(legacy).collect()]
+    assert got == [200, None]
