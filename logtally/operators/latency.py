@@ -28,8 +28,18 @@ APPROX_GRID = 2_000
 
 
 def sum_micros(col: str = "request_time") -> Column:
-    """Sum of a seconds column as whole microseconds (an exact integer sum)."""
-    return F.sum(F.round(F.col(col) * 1_000_000).cast("bigint"))
+    """Sum of a seconds column in microseconds, as a double, exact for real request times.
+
+    Each value is rounded to whole microseconds and summed as an integer, so
+    the sum does not depend on how rows are partitioned.  If a value does
+    not fit in 64 bits, or the total would overflow, the sum falls back to
+    adding doubles rather than failing the job.
+    """
+    rt = F.col(col)
+    micros = F.round(rt * 1_000_000).try_cast("bigint")
+    exact = F.try_sum(micros)
+    unfit = F.count_if(rt.isNotNull() & micros.isNull())
+    return F.when((unfit == 0) & exact.isNotNull(), exact.cast("double")).otherwise(F.sum(rt * 1_000_000.0))
 
 
 def mean_ms_from_micros(sum_us: Column, n: Column) -> Column:

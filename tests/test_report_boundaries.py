@@ -158,3 +158,9 @@ def test_since_start_time_forms(spark):
     assert since_start_time(s, "2026-03-02 14:00:00").count() == 2
     with pytest.raises(ValueError):
         since_start_time(s, "yesterday")
+
+
+def test_absurd_durations_do_not_fail_reports(spark):
+    rows = [req(rt=0.5), req(rt=1e17)]
+    (r,) = diagnostics.path_latency_stats(analysis_view(stored(spark, rows)), NOW).collect()
+    assert r.request_count == 2 and r.avg_time > 1e19
