@@ -70,3 +70,18 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``documents`` table of a folder."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
+
+
+def remainder(column: str, folds: int) -> Column:
+    """A fold number from 0 for each row: the CRC-32 of the column as text, modulo ``folds``."""
+    return F.crc32(F.col(column).cast("string")) % folds
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: int) -> DataFrame:
+    """``text, label`` of at most ``most_rows`` labelled documents, chosen by a hash of their id.
+
+    The chosen labels are few by that bound and are sent to the documents.
+    """
+    chosen = labels.where(F.col(label).isNotNull()).select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("label"))
+    chosen = chosen.orderBy(F.xxhash64("_id"), "_id", "label").limit(most_rows)
+    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "label")
