@@ -84,4 +84,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: i
     """
     chosen = labels.where(F.col(label).isNotNull()).select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("_id"), "_id", "label").limit(most_rows)
-    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "label")

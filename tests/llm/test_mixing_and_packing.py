@@ -59,8 +59,8 @@ def test_mix_meets_targets(spark, rows):
 
 def test_mixed_documents_repeat_rows(spark, rows):
     table = docs(spark, rows)
-    mixed = mixing.mixed_documents(table.drop("size"))
-    assert mixed.columns == table.drop("size").columns
+    mixed = mixing.mixed_documents(table)
+    assert mixed.columns == table.columns and mixed.where("size = 'x'").count() == mixed.count()
     sized = table.drop("size").withColumn("size", mixing.word_count(mixing.F.col("text")))
     assert mixed.count() == mixing.with_copies(sized, sized).agg({"copies": "sum"}).first()[0]
 
@@ -75,7 +75,7 @@ def test_ranks_are_whole_under_ties(spark):
 
 def test_empty_tables(spark):
     none = docs(spark, [])
-    assert mixing.mixed_documents(none.drop("size")).count() == 0
+    assert mixing.mixed_documents(none).count() == 0
     assert packing.packed_documents(none, packing.tokenizer_file()).count() == 0
 
 
