@@ -101,9 +101,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -
     """
     sample = labelled_sample(docs, labels, "quality", most_rows)
     statistics = F.arrow_udf(lambda t: pa.array(list(text_statistics(t)), pa.list_(pa.float64())), T.ArrayType(T.DoubleType()))
-    rows = sample.select(statistics("text").alias("x"), F.col("label")).toPandas().sort_values("x")
-    x = np.array(rows["x"].tolist(), dtype=float).reshape(len(rows), -1)
-    return grow_trees(x, rows["label"].to_numpy(dtype=float))
+    rows = sample.select(statistics("text").alias("x"), F.col("label")).toPandas()
+    x, y = np.array(rows["x"].tolist(), dtype=float).reshape(len(rows), len(CLASSES) + 7), rows["label"].to_numpy(dtype=float)
+    order = np.lexsort(x.T)  # sums then do not depend on the order in which rows arrive
+    return grow_trees(x[order], y[order])
 
 
 def quality_score(model: BoostedTrees, text: Column) -> Column:
