@@ -39,8 +39,9 @@ def best_in_shard(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
     ``ids`` are ascending.  A query is not matched with the vector of its own id.
     """
     highest, lowest = vectors.max(axis=0), vectors.min(axis=0)
-    if float(np.abs(queries).max()) * float(np.abs(vectors).max()) * queries.shape[1] < 2**53:
-        queries, vectors = queries.astype(float), vectors.astype(float)  # exact, and faster to multiply
+    largest = float(np.abs(queries).max()) * float(np.abs(vectors).max()) * queries.shape[1]
+    if largest < 2**53:  # floating point is exact then, and faster to multiply
+        queries, vectors = (x.astype(np.float32 if largest < 2**24 else np.float64) for x in (queries, vectors))
     columns = np.ascontiguousarray(vectors.T)
     hits = []
     for q, own in zip(queries, query_ids):
