@@ -68,19 +68,28 @@ def _mapped(docs: DataFrame, words: int, schema: str, columns) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def set_classes(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, n_shingles, class`` of every row: equal sets have equal classes, an empty set has none."""
+def sketched(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id, n_shingles, class, parts`` of every row: equal sets have equal classes, an empty set has none."""
+    bands = size_bands(percent)
     name = lambda s: int(mixed(np.bitwise_xor.reduce(mixed(s), keepdims=True) + s.sum(keepdims=True)).view(np.int64)[0]) if len(s) else None
-    columns = lambda ids, sets: {"doc_id": ids, "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "class": pa.array([name(s) for s in sets], pa.int64())}
-    return _mapped(docs, words, "doc_id long, n_shingles long, class long", columns)
+    columns = lambda ids, sets: {
+        "doc_id": ids,
+        "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+        "class": pa.array([name(s) for s in sets], pa.int64()),
+        "parts": _lists([sketch_parts(s, bands, percent) for s in sets]),
+    }
+    return _mapped(docs, words, "doc_id long, n_shingles long, class long, parts array<long>", columns)
+
 
+def first_of_class(sketches: DataFrame) -> DataFrame:
+    """``class, first``: the smallest id among the documents of each set."""
+    return sketches.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first"))
 
-def shared_parts(docs: DataFrame, firsts: DataFrame, words: int, percent: int) -> DataFrame:
+
+def shared_parts(sketches: DataFrame) -> DataFrame:
     """``part, doc_id, nth, members`` for sketch parts that several classes have, each class by its first document."""
-    bands = size_bands(percent)
-    columns = lambda ids, sets: {"doc_id": ids, "parts": _lists([sketch_parts(s, bands, percent) for s in sets])}
-    parts = _mapped(docs, words, "doc_id long, parts array<long>", columns).where(F.size("parts") > 0)
-    rows = parts.join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("parts").alias("part"))
+    firsts = first_of_class(sketches).select(F.col("first").alias("doc_id"))
+    rows = sketches.where(F.size("parts") > 0).join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("parts").alias("part")).distinct()
     of_part = Window.partitionBy("part")
     counted = rows.withColumn("members", F.count(F.lit(1)).over(of_part)).where("members > 1")
     return counted.withColumn("nth", F.row_number().over(of_part.orderBy("doc_id")) - 1)
@@ -105,9 +114,9 @@ def _joins(ids: np.ndarray, first: np.ndarray, sets: list[np.ndarray], percent:
     return links
 
 
-def similar_links(docs: DataFrame, firsts: DataFrame, words: int, percent: int, few: int = 12, block: int = 1024) -> DataFrame:
+def similar_links(docs: DataFrame, sketches: DataFrame, words: int, percent: int, few: int = 12, block: int = 1024) -> DataFrame:
     """``a, b``: links between first documents of different classes, enough to connect all that are linked."""
-    shared = stored(shared_parts(docs, firsts, words, percent), "parts")
+    shared = stored(shared_parts(sketches), "parts")
     needed = shared.select("doc_id").distinct()
     columns = lambda ids, sets: {"doc_id": ids, "shingles": _lists(sets)}
     sets = stored(_mapped(docs.join(needed, "doc_id", "left_semi"), words, "doc_id long, shingles array<long>", columns), "sets")
@@ -144,11 +153,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     compared without regard to the case of A-Z.  Texts that are null or
     without words link with nothing.
     """
-    classes = stored(set_classes(docs, words), "classes")
-    firsts = classes.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first"))
-    found = components(similar_links(docs, firsts.select(F.col("first").alias("doc_id")), words, percent))
-    joined = firsts.join(found, F.col("first") == F.col("node"), "left").select(F.col("class").alias("_class"), F.coalesce("component", "first").alias("component_id"))
-    return classes.join(joined, F.col("class") == F.col("_class"), "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    sketches = stored(sketched(docs, words, percent), "sketches")
+    found = components(similar_links(docs, sketches, words, percent))
+    joined = first_of_class(sketches).join(found, F.col("first") == F.col("node"), "left").select(F.col("class").alias("_class"), F.coalesce("component", "first").alias("component_id"))
+    return sketches.join(joined, F.col("class") == F.col("_class"), "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
