@@ -34,16 +34,21 @@ def size_bands(percent: int, most: int = 1 << 40) -> np.ndarray:
     return np.array(starts)
 
 
+def part_counts(sizes: np.ndarray, bands: np.ndarray, percent: int) -> np.ndarray:
+    """How many parts the sketch of a set has in its own band: one more than the shingles in which two sets of the band can differ."""
+    return 2 * (bands[np.searchsorted(bands, sizes, side="right")] - 1) * (100 - percent) // (100 + percent) + 1
+
+
 def sketch_parts(shingles: np.ndarray, bands: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the parts of a set's sketch, in its own band and, if it can link there, the next one."""
     n, out = len(shingles), []
     own = int(np.searchsorted(bands, n, side="right")) - 1
     for band in (own, own + 1) if n and 100 * n // percent >= bands[own + 1] else (own,) if n else ():
-        differ = 2 * int(bands[band + 1] - 1) * (100 - percent) // (100 + percent)
-        if differ:  # else only equal sets link
-            bits = 64 * (differ + 1)
+        parts = int(part_counts(bands[band], bands, percent))
+        if parts > 1:  # else only equal sets link
+            bits = 64 * parts
             odd = (np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)
-            place = np.arange(differ + 1, dtype=np.uint64) + np.uint64(band << 40)
+            place = np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)
             out.append(mixed(np.packbits(odd, bitorder="little").view(np.uint64) + mixed(place)))
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
@@ -87,9 +92,10 @@ def first_of_class(sketches: DataFrame) -> DataFrame:
 
 
 def shared_parts(sketches: DataFrame) -> DataFrame:
-    """``part, doc_id, nth, members`` for sketch parts that several classes have, each class by its first document."""
+    """``part, doc_id, n_shingles, nth, members`` for sketch parts that several classes have, each class by its first document."""
     firsts = first_of_class(sketches).select(F.col("first").alias("doc_id"))
-    rows = sketches.where(F.size("parts") > 0).join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("parts").alias("part")).distinct()
+    rows = sketches.where(F.size("parts") > 0).join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = rows.select("doc_id", F.col("n_shingles").cast("int").alias("n_shingles"), F.explode("parts").alias("part"))
     of_part = Window.partitionBy("part")
     counted = rows.withColumn("members", F.count(F.lit(1)).over(of_part)).where("members > 1")
     return counted.withColumn("nth", F.row_number().over(of_part.orderBy("doc_id")) - 1)
@@ -114,21 +120,38 @@ def _joins(ids: np.ndarray, first: np.ndarray, sets: list[np.ndarray], percent:
     return links
 
 
-def similar_links(docs: DataFrame, sketches: DataFrame, words: int, percent: int, few: int = 12, block: int = 1024) -> DataFrame:
+def candidate_pairs(shared: DataFrame, percent: int, few: int) -> DataFrame:
+    """``a, b``: pairs that share enough of the parts that ``few`` classes at most have.
+
+    Sets that link differ in no more parts than shingles, so the others are
+    equal.  Where some of those are parts of more than ``few`` classes, the
+    pair is found there and may be missing here.
+    """
+    bands = size_bands(percent, 1 << 32)
+    counts = F.array(*(F.lit(int(n)) for n in part_counts(bands[:-1], bands, percent)))
+    own = lambda n: F.element_at(counts, F.size(F.filter(F.array(*(F.lit(int(b)) for b in bands[:-1])), lambda b: b <= n)))
+    members = shared.where(F.col("members") <= few).groupBy("part").agg(F.array_sort(F.collect_list(F.struct("doc_id", "n_shingles"))).alias("all"))
+    pairs = members.select(F.posexplode("all").alias("i", "x"), "all").select("x", F.explode(F.expr("slice(all, i + 2, size(all))")).alias("y"))
+    pairs = pairs.where(100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles")).groupBy("x", "y").count()
+    differ = F.floor((F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent) / (100 + percent))
+    return pairs.where(F.col("count") >= own(F.greatest("x.n_shingles", "y.n_shingles")) - differ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+
+
+def similar_links(docs: DataFrame, sketches: DataFrame, words: int, percent: int, few: int = 40, block: int = 1024) -> DataFrame:
     """``a, b``: links between first documents of different classes, enough to connect all that are linked."""
     shared = stored(shared_parts(sketches), "parts")
-    needed = shared.select("doc_id").distinct()
+    pairs = stored(candidate_pairs(shared, percent, few), "pairs")
+    many = shared.where(F.col("members") > few)
+    needed = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(many.select("doc_id")).distinct(), "needed")
     columns = lambda ids, sets: {"doc_id": ids, "shingles": _lists(sets)}
-    sets = stored(_mapped(docs.join(needed, "doc_id", "left_semi"), words, "doc_id long, shingles array<long>", columns), "sets")
+    sets = stored(_mapped(docs.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), words, "doc_id long, shingles array<long>", columns), "sets")
 
-    members = shared.where(F.col("members") <= few).groupBy("part").agg(F.array_sort(F.collect_list("doc_id")).alias("ids"))  # few by that bound
-    pairs = members.select(F.posexplode("ids").alias("i", "a"), "ids").select("a", F.explode(F.expr("slice(ids, i + 2, size(ids))")).alias("b")).distinct()
     left, right = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"_{x}")) for x in "ab")
     common = F.size(F.array_intersect("_a", "_b"))
     pairs = pairs.join(left, "a").join(right, "b").where(100 * common >= percent * (F.size("_a") + F.size("_b") - common)).select("a", "b")
 
     own, blocks = F.floor(F.col("nth") / block), F.ceil(F.col("members") / block)
-    cells = shared.where(F.col("members") > few).select("part", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    cells = many.select("part", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     cells = cells.select("part", "doc_id", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
     def verify(cell: pa.Table) -> pa.Table:
@@ -141,8 +164,7 @@ def similar_links(docs: DataFrame, sketches: DataFrame, words: int, percent: int
         )
         return pa.table([pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], []))], names=["a", "b"])
 
-    many = cells.join(sets, "doc_id").groupBy("part", "low", "high").applyInArrow(verify, "a long, b long")
-    return pairs.union(many)
+    return pairs.union(cells.join(sets, "doc_id").groupBy("part", "low", "high").applyInArrow(verify, "a long, b long"))
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
