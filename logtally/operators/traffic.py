@@ -118,13 +118,13 @@ def hourly_stats(view: DataFrame, now=None, days: int = 7, approximate: bool = F
     """Per UTC hour with rows in the last ``days``: requests, visitors, bytes, errors, mean rate.
 
     With ``approximate`` the visitor count is a HyperLogLog++ estimate
-    (``approx_count_distinct``, 5 % relative standard deviation), which
+    (``approx_count_distinct``, 2 % relative standard deviation), which
     keeps a fixed-size sketch per hour instead of every address.
     """
     _positive("days", days)
     w = trailing_window(view, now, days=days)
     visitors = (
-        F.approx_count_distinct("ip", 0.05) if approximate else F.count_distinct("ip")
+        F.approx_count_distinct("ip", 0.02) if approximate else F.count_distinct("ip")
     ).alias("unique_ips")
     agg = w.groupBy(utc_hour_start("timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("request_count"),

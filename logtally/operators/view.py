@@ -59,11 +59,11 @@ def trailing_window(
 ) -> DataFrame:
     """Rows with ``timestamp >= now - hours`` (or ``days``), bound included, no upper bound.
 
-    With ``prune_partitions`` (the default) the same bound is also stated on
+    With ``prune_partitions`` (the default) a bound a day earlier is also stated on
     the year/month/day/hour columns when the rows have them, so that a
     Hive-partitioned store skips older hour folders while listing instead of
-    opening their files.  This relies on those columns being the UTC parts
-    of ``timestamp``, as every writer of the store makes them; rows where
+    opening their files.  The day covers stores whose writer took those columns
+    from ``timestamp`` in another time zone; rows where
     any of them is NULL are kept and judged by ``timestamp`` alone.
     """
     if days is not None:
@@ -72,7 +72,7 @@ def trailing_window(
     out = view.where(F.col("timestamp") >= start)
     parts = ["year", "month", "day", "hour"]
     if prune_partitions and all(c in view.columns for c in parts):
-        first = to_utc_datetime(now) - timedelta(hours=hours)
+        first = to_utc_datetime(now) - timedelta(hours=hours + 24)
         key = first.year * 1_000_000 + first.month * 10_000 + first.day * 100 + first.hour
         unknown = F.col("year").isNull() | F.col("month").isNull() | F.col("day").isNull() | F.col("hour").isNull()
         out = out.where(unknown | (hour_key("year", "month", "day", "hour") >= F.lit(key)))

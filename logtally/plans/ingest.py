@@ -15,7 +15,7 @@ from logtally.functions.expressions import target_path, target_query, with_time_
 from logtally.operators.geo import geo_enrich
 from logtally.operators.view import default_start, parse_start_time
 from logtally.schema import STORED_COLUMNS
-from logtally.session import ensure_checkpoint_dir, instant, to_utc_datetime
+from logtally.session import ensure_checkpoint_dir, instant, to_utc_datetime, staged
 from logtally.sources.json_logs import json_quarantine, read_json_log
 from logtally.sources.parquet_store import conform_to_stored, read_store, write_store
 from logtally.sources.text_logs import parse_by_file_layout, parsed_only
@@ -157,11 +157,8 @@ def converted_text_rows(
     rows = stored_rows_from_text(lines, files, duration_unit).where(F.col("timestamp") >= instant(_start_moment(start, now)))
     rows = rows.select(*STORED_COLUMNS)
     if networks is not None:
-        # A parsed line's address is its first space-separated token, so the
-        # addresses to resolve come from a light pass over the raw lines and
-        # the full parse runs once.
-        first_tokens = lines.select(F.substring_index("line", " ", 1).alias("remote_addr"))
-        rows = geo_enrich(rows, networks, addresses=first_tokens)
+        # The rows are read for their addresses and again for the join, so they are parsed into a staged table.
+        rows = geo_enrich(staged(rows, "parsed"), networks)
     return rows
 
 
@@ -179,8 +176,8 @@ def convert_text_logs(
     """Convert text lines into the store and return the rows this run adds.
 
     Appends by default (new files never replace existing ones); replaces the
-    whole store only with ``overwrite``.  The conversion is deterministic,
-    so the returned DataFrame recomputes exactly the rows written.
+    whole store only with ``overwrite``.  The returned rows are read from the
+    staged parse, not parsed again.
     """
     rows = converted_text_rows(lines, files, networks, start, now, duration_unit)
     write_store(rows, store, mode="overwrite" if overwrite else "append", partitioned=partitioned)

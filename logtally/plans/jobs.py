@@ -18,7 +18,7 @@ from logtally.operators import view as views
 from logtally.plans import ingest
 from logtally.plans.dashboard import site_dashboard as _site_dashboard
 from logtally.plans.tables import DEFAULT_NOW, access_view, table
-from logtally.session import shared_dir, to_utc_datetime
+from logtally.session import shared_dir, staged, to_utc_datetime
 from logtally.sources import parquet_store
 from logtally.sources.json_logs import read_json_log as _read_json_log
 from logtally.sources.json_logs import split_request_lines
@@ -214,10 +214,8 @@ def geo_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def geo_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed text rows with country and city resolved from the networks."""
-    lines = table(spark, tables_dir, "access_lines")
-    rows = ingest.stored_rows_from_text(lines, table(spark, tables_dir, "log_files"))
-    first_tokens = lines.select(F.substring_index("line", " ", 1).alias("remote_addr"))
-    enriched = geo.geo_enrich(rows, table(spark, tables_dir, "geo_networks"), addresses=first_tokens)
+    rows = ingest.stored_rows_from_text(table(spark, tables_dir, "access_lines"), table(spark, tables_dir, "log_files"))
+    enriched = geo.geo_enrich(staged(rows, "parsed"), table(spark, tables_dir, "geo_networks"))
     return enriched.select("file_id", "line_no", "remote_addr", "country", "city")
 
 

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -40,6 +40,17 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and read it back.
+
+    What several later steps need is then computed once, and a lost
+    executor costs a re-read instead of a recomputation.
+    """
+    path = shared_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def to_utc_datetime(value) -> datetime:
     """Normalise a moment given as text, ``datetime`` or ``None`` (now) to aware UTC.
 

@@ -30,24 +30,29 @@ JSON_KEYS = [
     "http_referer",
     "request_time",
 ]
-_CORRUPT = "_corrupt_record"
-_MESSAGE_SCHEMA = T.StructType(
-    [T.StructField(k, T.StringType()) for k in JSON_KEYS] + [T.StructField(_CORRUPT, T.StringType())]
-)
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_MESSAGE_SCHEMA = T.ArrayType(T.StructType([T.StructField(k, T.StringType()) for k in JSON_KEYS]))
+_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def parse_message(message) -> Column:
-    """Parse one JSON text into a struct of the collector's keys, all as text."""
+    """Parse one JSON text into a struct of the collector's keys, all as text.
+
+    Null unless the whole text is one object: read as the inside of an array,
+    a second object or text after the first one shows.  A ``request`` that is
+    not a string is null.
+    """
     m = F.col(message) if isinstance(message, str) else message
-    return F.from_json(m, _MESSAGE_SCHEMA, _OPTIONS)
+    objects = F.from_json(F.concat(F.lit("["), m, F.lit("]")), _MESSAGE_SCHEMA, _OPTIONS)
+    whole = (F.size(objects) == 1) & m.rlike(r"^\s*\{")
+    one = F.when(whole, F.get(objects, F.lit(0)))
+    return F.when(m.rlike(r'"request"\s*:\s*[^"\s]'), one.withField("request", F.lit(None).cast("string"))).otherwise(one)
 
 
 def with_parsed_json(lines: DataFrame, message: str = "message") -> DataFrame:
     """Add ``_j`` (the parsed object), ``_ts`` and ``_valid`` to a frame of lines."""
     df = lines.withColumn("_j", parse_message(message))
     ts = F.try_to_timestamp(F.col("_j.time_local"), F.lit(TIME_FORMAT))
-    valid = F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull() & ts.isNotNull()
+    valid = F.col("_j").isNotNull() & ts.isNotNull()
     return df.withColumn("_ts", ts).withColumn("_valid", F.coalesce(valid, F.lit(False)))
 
 
@@ -64,7 +69,7 @@ def json_fields_to_stored(df: DataFrame) -> DataFrame:
             "query_string": req["query_string"],
             "path": req["path"],
             "protocol": req["protocol"],
-            "status": F.when(status_text.rlike("^[0-9]+$"), status_text.try_cast("int")),
+            "status": F.when(status_text.rlike("^-?[0-9]+$"), status_text.try_cast("int")),
             "body_bytes_sent": F.col(j + "body_bytes_sent").try_cast("bigint"),
             "http_referer": F.coalesce(F.col(j + "http_referer"), F.lit("")),
             "http_user_agent": F.coalesce(F.col(j + "http_user_agent"), F.lit("")),
@@ -93,7 +98,7 @@ def json_quarantine(lines: DataFrame, keep: list[str] | None = None) -> DataFram
     keep = keep or []
     parsed = with_parsed_json(lines).where(~F.col("_valid"))
     reason = (
-        F.when(F.col("_j").isNull() | F.col(f"_j.{_CORRUPT}").isNotNull(), "not a JSON object")
+        F.when(F.col("_j").isNull(), "not a JSON object")
         .otherwise("time_local does not parse")
     )
     return parsed.select(*keep, F.col("message").alias("raw_line"), reason.alias("reason"))
@@ -103,7 +108,7 @@ def split_request_lines(lines: DataFrame) -> DataFrame:
     """Lines whose message is an object with a string ``request``, split as the collector does."""
     parsed = lines.withColumn("_j", parse_message("message"))
     request = F.col("_j.request")
-    ok = F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull() & request.isNotNull()
+    ok = request.isNotNull()
     parts = split_request(request)
     return parsed.where(ok).select(
         "line_id",

@@ -9,7 +9,7 @@ the same month.
 from __future__ import annotations
 
 import re
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import logging
 
@@ -156,12 +156,14 @@ def write_store(
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be append or overwrite, got {mode!r}")
     rows = conform_to_stored(df)
+    # Overwriting replaces the whole store, whatever the session's own partition mode.
+    options = {"compression": compression, "partitionOverwriteMode": "static"}
     if partitioned:
         rows = rows.hint("rebalance", *PARTITION_COLUMNS).sortWithinPartitions(*PARTITION_COLUMNS, "timestamp")
-        rows.write.mode(mode).option("compression", compression).partitionBy(*PARTITION_COLUMNS).parquet(path)
+        rows.write.mode(mode).options(**options).partitionBy(*PARTITION_COLUMNS).parquet(path)
     else:
         rows = rows.hint("rebalance").sortWithinPartitions("timestamp")
-        rows.write.mode(mode).option("compression", compression).parquet(path)
+        rows.write.mode(mode).options(**options).parquet(path)
 
 
 _HOUR_DIRS = re.compile(r"/year=(\d+)/month=(\d+)/day=(\d+)/hour=(\d+)/")
@@ -190,7 +192,8 @@ def newest_in_store(spark: SparkSession, path: str):
         store = store.where(
             (F.col("year") == y) & (F.col("month") == mo) & (F.col("day") == d) & (F.col("hour") == h)
         )
-    return store.agg(F.max("timestamp").alias("m")).collect()[0]["m"]
+    micros = store.agg(F.unix_micros(F.max("timestamp"))).first()[0]  # a collected timestamp would be in local time
+    return None if micros is None else datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
 
 
 def _day_key(d) -> int:
@@ -216,12 +219,17 @@ def read_recent_partitions(spark: SparkSession, path: str, start_day: date | str
     return read_store(spark, path).where(key >= F.lit(_day_key(start_day)))
 
 
+# Session setting that holds when a view was last defined.
+_REFRESHED = "logtally.refreshed."
+
+
 def register_view(spark: SparkSession, path: str, name: str = VIEW_NAME) -> DataFrame:
     """Define (or replace) the analysis view ``name`` over the store at ``path``."""
     from logtally.operators.view import analysis_view
 
     view = analysis_view(read_store(spark, path))
     view.createOrReplaceTempView(name)
+    spark.conf.set(_REFRESHED + name, datetime.now(timezone.utc).isoformat())
     return spark.table(name)
 
 
@@ -238,7 +246,7 @@ def table_profile(spark: SparkSession, path: str | None, name: str = VIEW_NAME)
     one Spark already holds after listing the store, so no file is opened
     twice.  ``path=None`` (or a store with no files) describes an empty table.
     """
-    refreshed = datetime.now(timezone.utc)
+    refreshed = datetime.fromisoformat(spark.conf.get(_REFRESHED + name, None) or datetime.now(timezone.utc).isoformat())
     view_types = [f.dataType.simpleString() for f in _view_fields()]
     files: list[str] = []
     if path is not None:

@@ -67,7 +67,7 @@ def expand_layout(layout: str | None) -> str:
     for name in ("combined", "common"):
         prefix = "{" + name + "}"
         if layout.startswith(prefix):
-            return NAMED_LAYOUTS[name] + " " + layout[len(prefix):].strip()
+            return f"{NAMED_LAYOUTS[name]} {layout[len(prefix):].strip()}".strip()
     return layout
 
 
@@ -200,7 +200,7 @@ def compile_layout(layout: str | None) -> CompiledLayout:
             raise ValueError(f"unsupported log-format directive {text} in layout {fmt!r}")
     if in_quotes:
         raise ValueError(f"unbalanced quote in layout {fmt!r}")
-    out.regex = "^" + "".join(pieces) + "$"
+    out.regex = "^" + "".join(pieces) + r"\r?(?![\s\S])"  # the very end, unlike $, after a line end's carriage return
     if re.compile(out.regex).groups != out.n_groups:
         raise AssertionError("capturing groups out of step with the layout")
     return out
@@ -275,7 +275,7 @@ def parse_lines(
     out_cols["timestamp"] = F.try_to_timestamp(raw("time"), F.lit(TIME_FORMAT))
 
     # A request of "-" (either form) leaves method, target and protocol NULL.
-    dash = raw("request_dash") == "-"
+    dash = F.coalesce(raw("request_dash") == "-", F.lit(False))
     is_line = mode == "line"
     is_parts = mode == "parts"
     out_cols["method"] = F.when(~dash, raw("method"))

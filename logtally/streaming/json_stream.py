@@ -29,12 +29,14 @@ from logtally.session import instant, to_utc_datetime
 from logtally.sources.json_logs import json_quarantine, read_json_log
 from logtally.sources.parquet_store import STORE_CODEC
 
-FLUSH_BYTES = 10 * 1024 * 1024
 FLUSH_INTERVAL = "300 seconds"
 
 
-def json_line_stream(spark: SparkSession, landing: str, max_bytes_per_trigger: int | None = FLUSH_BYTES) -> DataFrame:
-    """The landed collector lines as a streaming DataFrame, oldest files first."""
+def json_line_stream(spark: SparkSession, landing: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """The landed collector lines as a streaming DataFrame, oldest files first.
+
+    A batch takes all that has landed, unless ``max_bytes_per_trigger`` limits it.
+    """
     reader = spark.readStream.schema(JSON_LINE_SCHEMA).option("latestFirst", "false")
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", str(int(max_bytes_per_trigger)))
@@ -42,12 +44,16 @@ def json_line_stream(spark: SparkSession, landing: str, max_bytes_per_trigger: i
 
 
 def recent_files_only(lines: DataFrame, files: DataFrame, now=None, max_file_age: int | None = 86400) -> DataFrame:
-    """Drop lines of JSON files last written more than ``max_file_age`` seconds before ``now``."""
+    """Drop lines of files known to be last written more than ``max_file_age`` seconds before ``now``.
+
+    Lines of files that ``files`` does not list, such as ones created while
+    a stream runs, stay.
+    """
     if max_file_age is None:
         return lines
     cutoff = instant(to_utc_datetime(now) - timedelta(seconds=max_file_age))
-    fresh = files.where((F.col("kind") == "json") & (F.col("modified_at") >= cutoff)).select("file_id")
-    return lines.join(fresh, "file_id", "left_semi")
+    stale = files.where(F.col("modified_at") < cutoff).select("file_id")
+    return lines.join(stale, "file_id", "left_anti")
 
 
 def parse_stream(lines: DataFrame) -> DataFrame:
@@ -70,8 +76,7 @@ def start_parquet_sink(parsed: DataFrame, path: str, checkpoint: str, trigger: d
     """Write parsed rows to Parquet partitioned by event hour (a late line lands in its own hour).
 
     Files are zstd-compressed like the batch store.  The default trigger
-    flushes every 300 s; with the source's
-    ``maxBytesPerTrigger`` a batch holds at most about 10 MiB of lines.
+    flushes every 300 s.
     """
     rows = parsed.select(*STORED_COLUMNS)
     writer = (
