@@ -9,23 +9,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtally.session import shared_dir
+from logtally.session import staged as stored
+
+__all__ = ["WORD", "documents", "labelled_sample", "ordered_rank", "remainder", "stored", "text_slices", "word_count"]
 
 # ASCII white space separates words; everything else belongs to one.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    What several later steps need is then computed once, and a lost
-    executor costs a re-read instead of a recomputation.
-    """
-    path = shared_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def word_count(text: Column) -> Column:
     """Words of a text as a long; null counts as empty."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
