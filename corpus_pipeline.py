@@ -21,8 +21,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
-    return near_duplicates.without_near_duplicates(docs, words=5, percent=80)
+    """Keep one document of each group that shares nine tenths of its three-word shingles."""
+    return near_duplicates.without_near_duplicates(docs, words=3, percent=90)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
