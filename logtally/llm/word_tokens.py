@@ -35,7 +35,7 @@ class WordIds(dict):
     Holds at most ``most`` words and starts over when full.
     """
 
-    def __init__(self, tokenizer: Tokenizer, most: int = 1_000_000):
+    def __init__(self, tokenizer: Tokenizer, most: int = 500_000):
         super().__init__()
         self.tokenizer, self.model, self.most = tokenizer, tokenizer.model, most
         self.letters = _byte_letters()
