@@ -40,22 +40,26 @@ def ordered_rank(df: DataFrame, keys: list[str], order: list[str], tie: list[str
     return joined.select(*df.columns, (F.col("_first") + F.col("_row")).alias(name))
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices whose ``column`` texts total about ``most_bytes``.
 
     A single longer text is a slice of its own, so memory follows the
-    longest text and not the number of rows in a batch.
+    longest text and not the number of rows in a batch.  What a slice has used
+    is given back before the next one.
     """
+    pool = pa.default_memory_pool()
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
         start = held = 0
         for i, n in enumerate(sizes):
             if held and held + n > most_bytes:
                 yield batch.slice(start, i - start)
+                pool.release_unused()
                 start, held = i, 0
             held += n
         if start < len(sizes):
             yield batch.slice(start)
+            pool.release_unused()
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:

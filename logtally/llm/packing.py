@@ -36,7 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_ids(tokenizer_path)
-        for part in text_slices(batches, "text", 6 << 20):
+        for part in text_slices(batches, "text", 4 << 20):
             rows = []
             for doc_id, ids in zip(part.column("doc_id").to_pylist(), table.text_ids(part.column("text"))):
                 ids += end
