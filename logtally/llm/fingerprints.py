@@ -79,15 +79,18 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     counts, and a null text is empty.  Texts cross the network once whole and
     once by half.
     """
-    texts = docs.groupBy("doc_id").agg(F.coalesce(F.min("text"), F.lit("")).alias("text"))
-    after = texts.select(F.col("doc_id").alias("_next"), F.col("text").alias("_text"))
+    # Texts are fingerprinted before they are dealt by id, so that both sides of the join read the same result.
+    read = docs.select("doc_id", F.struct("text", fingerprint(F.col("text")).alias("own")).alias("_read"))
+    texts = read.groupBy("doc_id").agg(F.min(F.when(F.col("_read.text").isNotNull(), F.col("_read"))).alias("_read"))
+    texts = texts.select("doc_id", F.coalesce("_read.text", F.lit("")).alias("text"), F.coalesce("_read.own", F.array().cast("array<bigint>")).alias("_own"))
+    after = texts.select(F.col("doc_id").alias("_next"), F.col("text").alias("_text"), F.col("_own").alias("_other"))
     length = F.char_length("text")
     half = F.floor(F.col("n_chars") / 2).cast("int")
     own = texts.join(following(docs.select("doc_id").distinct()), "doc_id").select(
-        "doc_id", "next_id", length.cast("long").alias("n_chars"), F.substring("text", F.lit(1), length - F.floor(length / 2).cast("int")).alias("_head"), fingerprint(F.col("text")).alias("_own")
+        "doc_id", "next_id", length.cast("long").alias("n_chars"), F.substring("text", F.lit(1), length - F.floor(length / 2).cast("int")).alias("_head"), "_own"
     )
     both = own.join(after, F.col("next_id") == F.col("_next")).select(
-        "doc_id", "n_chars", "_own", fingerprint(F.col("_text")).alias("_other"), F.concat("_head", F.substring("_text", F.lit(1), half)).alias("_edited")
+        "doc_id", "n_chars", "_own", "_other", F.concat("_head", F.substring("_text", F.lit(1), half)).alias("_edited")
     )
     done = both.select("doc_id", "n_chars", "_own", "_other", F.sha2("_edited", 256).alias("edited_sha256"), fingerprint(F.col("_edited")).alias("_edit"))
     return done.select(
