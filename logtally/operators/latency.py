@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.expressions import round2, to_ms, utc_hour_of_day
 from logtally.operators.view import trailing_window
+from logtally.session import to_utc_datetime, window_start
 
 SLOW_SECONDS = 1.0
 APPROX_ACCURACY = 10_000
@@ -258,3 +259,26 @@ def slow_paths_with_context(
         )
         .orderBy(F.col("p95_response_time").desc(), F.col("path").asc())
     )
+
+
+def latency_changes(view: DataFrame, now=None, hours: int = 24, baseline_days: int = 7, min_requests: int = 10) -> DataFrame:
+    """Each path's 95th percentile in the last ``hours`` against the ``baseline_days`` before them.
+
+    Paths need ``min_requests`` timed requests in both periods.  Both
+    percentiles come from one pass over the rows, in milliseconds; a negative
+    change means that the path became faster.
+    """
+    now = to_utc_datetime(now)
+    recent = F.col("timestamp") >= window_start(now, hours)
+
+    def p95_ms(period: Column) -> Column:
+        return F.percentile(F.when(period, F.col("request_time")), F.lit(0.95)) * 1000
+
+    per_path = _timed_rows(view, now, hours + 24 * baseline_days).groupBy("path").agg(
+        F.count_if(recent).alias("request_count"),
+        F.count_if(~recent).alias("baseline_count"),
+        p95_ms(recent).alias("p95_time"),
+        p95_ms(~recent).alias("baseline_p95_time"),
+    )
+    enough = (F.col("request_count") >= min_requests) & (F.col("baseline_count") >= min_requests)
+    return per_path.where(enough).withColumn("change_percent", 100 * (F.col("p95_time") / F.col("baseline_p95_time") - 1))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.expressions import with_time_partitions
-from logtally.operators import adhoc, diagnostics, geo, latency, traffic, visitors
+from logtally.operators import adhoc, diagnostics, geo, latency, traffic, visitors, visits
 from logtally.operators import view as views
 from logtally.plans import ingest
 from logtally.plans.dashboard import site_dashboard as _site_dashboard
@@ -205,6 +205,15 @@ def path_report(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, hours: in
     return diagnostics.path_report(access_view(spark, tables_dir), now, hours, path)
 
 
+def latency_changes(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, hours: int = 24, baseline_days: int = 7,
+                    min_requests: int = 10) -> DataFrame:
+    return latency.latency_changes(access_view(spark, tables_dir), now, hours, baseline_days, min_requests)
+
+
+def client_visits(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    return visits.client_visits(access_view(spark, tables_dir), gap_minutes)
+
+
 # ------------------------------------------------------------------ geo
 
 

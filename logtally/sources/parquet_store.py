@@ -92,11 +92,26 @@ def load_skipping_bad_files(spark: SparkSession, root: str, report: bool = True)
             shown = "; ".join(f"{r.path} ({r.error})" for r in bad[:20])
             more = f" and {len(bad) - 20} more" if len(bad) > 20 else ""
             _log.warning("skipping %d unreadable Parquet file(s) under %s: %s%s", len(bad), root, shown, more)
+    return _read_tree(spark, root, skip_corrupt=True)
+
+
+def load_mixed_store(spark: SparkSession, root: str) -> DataFrame:
+    """A store in which several writers left their files side by side, as stored rows.
+
+    Columns are matched by name in every file, so folders may be padded
+    (``month=02``) or missing and ``status`` may have 32 or 64 bits.  What a
+    writer lacks is null; year, month, day and hour follow ``timestamp``.
+    A file that cannot be read fails the job.
+    """
+    return _read_tree(spark, root, skip_corrupt=False)
+
+
+def _read_tree(spark: SparkSession, root: str, skip_corrupt: bool) -> DataFrame:
     df = (
         spark.read.schema(_WIDE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
-        .option("ignoreCorruptFiles", "true")
+        .option("ignoreCorruptFiles", str(skip_corrupt).lower())
         .parquet(root)
     )
     return conform_to_stored(with_time_partitions(df))
@@ -285,6 +300,7 @@ __all__ = [
     "write_store",
     "load_parquet_logs",
     "load_skipping_bad_files",
+    "load_mixed_store",
     "unreadable_files",
     "read_recent_partitions",
     "register_view",
