@@ -164,3 +164,15 @@ def test_absurd_durations_do_not_fail_reports(spark):
     rows = [req(rt=0.5), req(rt=1e17)]
     (r,) = diagnostics.path_latency_stats(analysis_view(stored(spark, rows)), NOW).collect()
     assert r.request_count == 2 and r.avg_time > 1e19
+
+
+def test_shares_add_up_whatever_the_row_order(spark):
+    from itertools import permutations
+
+    from logtally.operators.diagnostics import _shares
+
+    # Added as doubles, some orders of these exceed five.
+    rows = [(str(i), 500 + j, p) for i, order in enumerate(permutations([0.1, 0.2, 4.7])) for j, p in enumerate(order)]
+    status = spark.createDataFrame(rows, "path string, status_code int, percentage double").coalesce(1)
+    nobody = spark.createDataFrame([], "path string, request_count long, category string, percentage double")
+    assert {r._error_share for r in _shares(status, nobody, nobody)[0].collect()} == {5.0}
