@@ -15,3 +15,10 @@ def test_stages(spark, odd):
     assert docs.where("text like '%@mail_.example.com%'").count() == 0
     packed = cp.run(spark, odd)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_copies_with_a_rewritten_stretch_go(spark, odd):
+    words = [f"w{i}" for i in range(200)]
+    rewritten = words[:90] + [f"new{i}" for i in range(16)] + words[106:]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(rewritten)), (3, " ".join(words[:100]))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in cp.keep_one_of_each(spark, docs, odd).collect()) == [1, 3]
