@@ -1,10 +1,10 @@
-"""Finding passages that several documents share, by a sparse suffix array.
+"""Finding passages that several documents share, by hashes of word windows.
 
-Only suffixes that begin at minimisers are kept: a word whose next few words
-hash lowest among its neighbours.  The text itself selects them, so a shared
-passage of enough words keeps the same suffix in every document.  Suffixes
-with equal first words meet in one partition, are sorted, and neighbours are
-extended to the left and to the right.
+Every window of the least length is named by one run of words inside it: the
+one that begins where the next few words hash lowest.  The window's own text
+selects that run, so equal windows have equal runs in every document.  Windows
+meet by their runs; where only one document has a run, its windows are dropped
+before they are looked at one by one.
 """
 
 from __future__ import annotations
@@ -13,15 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.llm.common import documents, text_slices
 from logtally.llm.shingles import mixed, word_hashes
 
-# Words of a suffix that must be equal for it to be compared, as a power of two, and of those that select it.
-PREFIX, SELECTING = 32, 4
+# Words of the run by which windows meet, and of those that select it; both are powers of two.
+RUN, SELECTING = 32, 4
 
 
 def _doubled(x: np.ndarray, length: int) -> np.ndarray:
@@ -33,96 +32,51 @@ def _doubled(x: np.ndarray, length: int) -> np.ndarray:
     return x
 
 
-def _sliding(x: np.ndarray, width: int, pick) -> np.ndarray:
-    """The least or greatest of every ``width`` values in a row."""
-    step = 1
-    while 2 * step <= width:
-        x, step = pick(x[:-step], x[step:]), 2 * step
-    return pick(x[: len(x) - (width - step)], x[width - step :]) if width > step else x
-
-
-def minimisers(words: np.ndarray, width: int) -> np.ndarray:
-    """Positions that hold the lowest hash of some ``width`` neighbouring positions."""
-    low = _doubled(words, SELECTING)
-    if len(low) < width:
-        return np.zeros(0, np.int64)
-    least = _sliding(low, width, np.minimum)
-    edge = np.zeros(width - 1, np.uint64)
-    return np.flatnonzero(low == _sliding(np.concatenate([edge, least, edge]), width, np.maximum))
-
+def windows(docs: DataFrame, least_words: int) -> DataFrame:
+    """``run, doc_id, at, hashes``: every text's windows of ``least_words`` words, those in a row with the same run together.
 
-def suffixes(docs: DataFrame, least_words: int) -> DataFrame:
-    """``prefix, doc_id, at, right, left``: the kept suffixes of every text with two bytes for each word around the prefix.
-
-    ``right`` reads on from the prefix, ``left`` backwards from the suffix's
-    start; both end at the text's ends or once the passage is long enough.
+    ``at`` is the place of the first of them, in words from 0.
     """
-    reach = least_words - PREFIX
+    spare = least_words - RUN
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             words, bounds = word_hashes(part.column("text"), lower=False)
-            rows = [[], [], [], [], []]
-            for doc_id, a, b in zip(part.column("doc_id").to_pylist(), bounds[:-1], bounds[1:]):
-                if doc_id is None or b - a < least_words:
-                    continue
-                own = words[a:b]
-                prefixes, at = _doubled(own, PREFIX), minimisers(own, reach + 1)
-                at = at[at < len(prefixes)]
-                marks = (own >> np.uint64(40)).astype("<u2")
-                marks, back = marks.tobytes(), marks[::-1].tobytes()
-                rows[0].append(prefixes[at].view(np.int64))
-                rows[1].append(np.full(len(at), doc_id))
-                rows[2].append(at)
-                rows[3] += [marks[2 * (p + PREFIX) : 2 * (p + least_words)] for p in at.tolist()]
-                rows[4] += [back[2 * (len(own) - p) : 2 * (len(own) - p + reach)] for p in at.tolist()]
-            whole = [pa.array(np.concatenate([*r, np.zeros(0, np.int64)]), pa.int64()) for r in rows[:3]]
-            yield pa.RecordBatch.from_arrays([*whole, *(pa.array(r, pa.binary()) for r in rows[3:])], names=["prefix", "doc_id", "at", "right", "left"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "prefix long, doc_id long, at long, right binary, left binary")
-
-
-def _common(a: pa.Array, b: pa.Array, reach: int) -> np.ndarray:
-    """How many first words each two values share, by two bytes a word."""
-    equal = np.ones(len(a), dtype=bool)
-    shared = np.zeros(len(a), dtype=np.int64)
-    wide = [np.frombuffer(b"".join([v.ljust(2 * reach, pad) for v in x.to_pylist()]), "<u2").reshape(len(x), reach) for x, pad in ((a, b"\0"), (b, b"\1"))]
-    sizes = [np.asarray(pc.binary_length(x)) // 2 for x in (a, b)]
-    for k in range(reach):
-        equal &= (wide[0][:, k] == wide[1][:, k]) & (k < sizes[0]) & (k < sizes[1])
-        shared += equal
-    return shared
-
-
-def shared_spans(sorted_suffixes: DataFrame, least_words: int) -> DataFrame:
-    """``doc_id, start, end, other_id`` where neighbours of different documents share ``least_words`` words or more.
-
-    The rows of a prefix must lie in one partition, sorted.  Each is compared
-    with the two before it, and a match is reported for both sides.
-    """
-    reach = least_words - PREFIX
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if before is None else [before, batch]).combine_chunks()
-            if not table.num_rows:
+            if len(words) < least_words:
+                continue
+            runs = _doubled(words, RUN)
+            hashes = mixed(runs[: len(runs) - spare] * np.uint64(3) + runs[spare:])
+            text = np.repeat(np.arange(part.num_rows), np.diff(bounds))
+            at = np.flatnonzero(text[: len(hashes)] == text[least_words - 1 :])
+            if not len(at):
                 continue
-            rows = table.to_batches()[0]
-            prefix, doc_id, at = (rows.column(c).to_numpy() for c in ("prefix", "doc_id", "at"))
-            for gap in (1, 2):
-                i = np.flatnonzero((prefix[gap:] == prefix[:-gap]) & (doc_id[gap:] != doc_id[:-gap])) + gap
-                if not len(i):
-                    continue
-                right, left = (_common(rows.column(c).take(pa.array(i)), rows.column(c).take(pa.array(i - gap)), reach) for c in ("right", "left"))
-                enough = left + PREFIX + right >= least_words
-                i, right, left = i[enough], right[enough], left[enough]
-                for one, other in ((i, i - gap), (i - gap, i)):
-                    columns = (doc_id[one], at[one] - left, at[one] + PREFIX + right, doc_id[other])
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "end", "other_id"])
-            before = rows.slice(max(0, rows.num_rows - 2))
-
-    return sorted_suffixes.mapInArrow(run, "doc_id long, start long, end long, other_id long")
+            low = np.lib.stride_tricks.sliding_window_view(_doubled(words, SELECTING), spare + 1)
+            chosen = at + low[: len(hashes)].argmin(axis=1)[at]
+            first = np.flatnonzero(np.diff(chosen, prepend=-1))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(at)), pa.int32()), pa.array(hashes[at].view(np.int64)))
+            owner = text[at[first]]
+            columns = [pa.array(runs[chosen[first]].view(np.int64)), part.column("doc_id").take(pa.array(owner)), pa.array(at[first] - bounds[owner], pa.int64()), lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["run", "doc_id", "at", "hashes"])
+
+    known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return known.mapInArrow(run, "run long, doc_id long, at long, hashes array<long>")
+
+
+def shared_spans(found: DataFrame, least_words: int) -> DataFrame:
+    """``doc_id, start, end, other_id``: from the first to the last of the windows in a row that another document has too.
+
+    Such windows begin so close together that they overlap.  Everything after
+    the runs have met happens where they are.
+    """
+    of_run = Window.partitionBy("run")
+    met = found.withColumn("least", F.min("doc_id").over(of_run)).withColumn("most", F.max("doc_id").over(of_run)).where("least < most")
+    each = met.select("run", "doc_id", "at", F.posexplode("hashes").alias("nth", "hash"))
+    same = Window.partitionBy("run", "hash")
+    larger = F.min("doc_id").over(same.orderBy(F.desc("doc_id")).rangeBetween(Window.unboundedPreceding, -1))
+    each = each.withColumn("larger", larger).withColumn("least", F.min("doc_id").over(same))
+    each = each.withColumn("other_id", F.when(F.col("least") < F.col("doc_id"), F.col("least")).otherwise(F.col("larger"))).where("other_id is not null")
+    spans = each.groupBy("run", "doc_id", "at").agg(F.min("nth").alias("first"), F.max("nth").alias("last"), F.min("other_id").alias("other_id"))
+    return spans.select("doc_id", (F.col("at") + F.col("first")).alias("start"), (F.col("at") + F.col("last") + least_words).alias("end"), "other_id")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
@@ -133,10 +87,9 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     counts, white space does not.  Repeats inside one document, rows that
     repeat an id, and null or shorter texts give no passage.
     """
-    if not PREFIX < least_words <= 2 * PREFIX:
-        raise ValueError(f"least_words must be {PREFIX + 1} to {2 * PREFIX}")
-    ordered = suffixes(docs, least_words).repartition("prefix").sortWithinPartitions("prefix", "right", "left", "doc_id", "at")
-    spans = shared_spans(ordered, least_words).groupBy("doc_id", "start", "end").agg(F.min("other_id").alias("other_id"))
+    if not RUN < least_words <= 2 * RUN:
+        raise ValueError(f"least_words must be {RUN + 1} to {2 * RUN}")
+    spans = shared_spans(windows(docs, least_words), least_words)
     by_start = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     fresh = spans.withColumn("fresh", F.when(F.col("start") < reached, 0).otherwise(1))
