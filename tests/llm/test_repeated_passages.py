@@ -53,3 +53,11 @@ def test_rare_passages_that_end_in_a_common_notice(spark):
     leads = [words(n) for n in (10, 11, 12)]
     rows = [(i, " ".join(words(30) + (leads[i % 3] if i < 20 else words(12)) + notice + words(30))) for i in range(600)]
     assert_covers_all_windows(spark, rows)
+
+
+def test_passages_that_a_document_holds_many_times(spark):
+    rng = random.Random(4)
+    words = lambda n: [f"w{rng.randrange(4000)}" for _ in range(n)]
+    passage = words(55)
+    rows = [(1, " ".join(w for _ in range(12) for w in passage + words(20))), (2, " ".join(words(20) + passage)), (3, " ".join(passage * 9))]
+    assert_covers_all_windows(spark, rows)
