@@ -24,9 +24,20 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{32,}"
 # Long runs that mix letters and digits; a run is looked at from its first sign only.
 MIXED = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 
-HEX_DIGITS = "0123456789abcdef"
-UPPER_CODE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
-FULL_CODE = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"
+_LOWER, _UPPER, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+# The signs of the encodings that keys come in, fewest first.
+CODES = [
+    _DIGITS + "abcdef",
+    _DIGITS + "ABCDEF",
+    _LOWER + "234567",
+    _UPPER + "234567",
+    _LOWER + _DIGITS,
+    _UPPER + _DIGITS,
+    _UPPER + _LOWER + _DIGITS,
+    _UPPER + _LOWER + _DIGITS + "+/",
+    _UPPER + _LOWER + _DIGITS + "-_",
+    _UPPER + _LOWER + _DIGITS + "+/-_",
+]
 
 
 def matches(text: Column, pattern: str, kind: int) -> Column:
@@ -54,9 +65,12 @@ def _upper_tail(z: Column) -> Column:
 
 
 def randomness(value: Column) -> Column:
-    """How likely a run at least this uneven is under pure chance, from three tests joined by Bonferroni's rule."""
-    code = F.when(value.rlike("^[0-9a-f]+$|^[0-9A-F]+$"), HEX_DIGITS).when(value.rlike("^[A-Z0-9]+$"), UPPER_CODE).otherwise(FULL_CODE)
-    text = F.when(value.rlike("^[0-9A-F]+$"), F.lower(value)).otherwise(value)
+    """How likely a run at least this uneven is under pure chance, from three tests joined by Bonferroni's rule.
+
+    The run is held against the encoding of fewest signs that has all of its
+    own; ``=`` only pads and is left out.
+    """
+    code = F.coalesce(*(F.when(F.translate(value, f"{signs}=", "") == "", signs) for signs in CODES))
 
     def tests(run: Column) -> Column:
         code, places = run["code"], run["places"]
@@ -71,7 +85,7 @@ def randomness(value: Column) -> Column:
         serial = F.abs(F.aggregate(pairs, F.lit(0.0), lambda a, i: a + off(i) * off(i + 1))) / ((k * k - 1) / 12) / F.sqrt(n - 1)
         return F.least(F.lit(1.0), 3 * F.least(_upper_tail(uneven), 2 * _upper_tail(runs), 2 * _upper_tail(serial)))
 
-    places = F.filter(F.transform(F.split(text, ""), lambda c: F.when(c != "", F.instr(code, c))), lambda p: p > 0)
+    places = F.filter(F.transform(F.split(value, ""), lambda c: F.when(c != "", F.instr(code, c))), lambda p: p > 0)
     return F.element_at(F.transform(F.array(F.struct(code.alias("code"), places.alias("places"))), tests), 1)
 
 

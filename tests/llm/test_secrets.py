@@ -42,3 +42,14 @@ def test_random_runs_are_told_from_names(spark):
     found = {r.doc_id for r in secrets.scan(docs).collect() if r.found}
     assert len([i for i in found if i < 100]) >= 90 and not [i for i in found if i >= 100]
     assert secrets.scan(docs.limit(0)).count() == 0
+
+
+def test_random_runs_of_every_encoding(spark):
+    rng = random.Random(5)
+    lower, upper, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    codes = [lower + digits, lower + "234567", upper + digits, upper + "234567", lower + upper + digits, lower + upper + digits + "+/"]
+    keys = [(k, "".join(rng.choices(code, k=n)) + pad) for k, code in enumerate(codes) for n in (40, 64) for pad in ("", "==") for _ in range(50)]
+    names = [f"the-{w}-and-the-other-{w}-of-page-{i}-again" for i, w in enumerate(["station", "message", "entrance", "nation"] * 25)]
+    docs = spark.createDataFrame([(k, f"see {key} here") for k, key in keys] + [(-1, f"see {n} here") for n in names], "doc_id long, text string")
+    found = [r.doc_id for r in secrets.scan(docs).collect() if r.found]
+    assert found.count(-1) == 0 and min(found.count(k) for k in range(len(codes))) >= 180
