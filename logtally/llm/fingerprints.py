@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from logtally.llm.common import documents, stored
 
 
-def fingerprint(text: Column, one_in: int = 16, words: int = 5) -> Column:
+def fingerprint(text: Column, one_in: int = 4, words: int = 5) -> Column:
     """The sorted distinct hashes of a text's shingles that fall into the lowest ``1 / one_in`` of the range.
 
     A shingle is ``words`` words in a row, or all words of a shorter text.
-    Where no hash is low enough the smallest one stands in, so that short
-    texts stay comparable; a null text or one without words has an empty array.
+    The fraction is large enough for texts of a few dozen words to hold several.
+    Where no hash is low enough the smallest one stands in, which longer texts
+    may not hold; a null text or one without words has an empty array.
     """
     hashes = F.transform(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
 
@@ -79,10 +80,8 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     counts, and a null text is empty.  Texts cross the network once whole and
     once by half.
     """
-    # Texts are fingerprinted before they are dealt by id, so that both sides of the join read the same result.
-    read = docs.select("doc_id", F.struct("text", fingerprint(F.col("text")).alias("own")).alias("_read"))
-    texts = read.groupBy("doc_id").agg(F.min(F.when(F.col("_read.text").isNotNull(), F.col("_read"))).alias("_read"))
-    texts = texts.select("doc_id", F.coalesce("_read.text", F.lit("")).alias("text"), F.coalesce("_read.own", F.array().cast("array<bigint>")).alias("_own"))
+    # Texts are fingerprinted after they are dealt by id, so that the hashes are not dealt with them.
+    texts = docs.groupBy("doc_id").agg(F.coalesce(F.min("text"), F.lit("")).alias("text")).withColumn("_own", fingerprint(F.col("text")))
     after = texts.select(F.col("doc_id").alias("_next"), F.col("text").alias("_text"), F.col("_own").alias("_other"))
     length = F.char_length("text")
     half = F.floor(F.col("n_chars") / 2).cast("int")

@@ -40,10 +40,18 @@ def test_merging_and_parts(spark):
     row = spark.createDataFrame([(text, " ".join(text.split()[2000:2600]), None)], "whole string, part string, nothing string")
     whole, part, nothing = (fp.fingerprint(F.col(c)) for c in row.columns)
     got = row.select(fp.containment(whole, part), F.size(whole), F.size(nothing), fp.merged(whole, part) == F.array_sort(F.array_union(whole, part)), fp.containment(nothing, nothing)).first()
-    assert got[0] == 1 and 400 < got[1] < 600 and list(got[2:]) == [0, True, 1]
+    assert got[0] == 1 and 1600 < got[1] < 2400 and list(got[2:]) == [0, True, 1]
 
 
 def test_single_and_empty(spark):
     one = spark.createDataFrame([(5, "a b c")], "doc_id long, text string")
     assert fp.edited_fingerprints(one).first().near_next == 1
     assert fp.edited_fingerprints(one.limit(0)).count() == 0
+
+
+def test_short_texts_are_found_in_longer_ones(spark):
+    rng = random.Random(7)
+    words = lambda n: " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
+    shorts = [words(24) for _ in range(200)]
+    rows = spark.createDataFrame([(s, f"{words(100)} {s} {words(100)}") for s in shorts], "short string, long string")
+    assert rows.where(fp.containment(fp.fingerprint(F.col("short")), fp.fingerprint(F.col("long"))) == 1).count() >= 195
