@@ -26,6 +26,7 @@ from sentencepiece import SentencePieceProcessor
 from logtally.llm.common import documents, text_slices
 
 SPACE = "▁"  # how pieces write a space
+LETTER = r"[^\W\d_]"
 
 
 class PieceTable(dict):
@@ -46,9 +47,11 @@ class PieceTable(dict):
         for piece in pieces.keys() | set("".join(pieces)):
             self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
-        # Where spaces only begin pieces, none reaches from one word into the next.
+        # Where spaces only begin pieces, none reaches from one word into the next, nor into signs that no piece has after a letter.
         crossing = any(SPACE in piece.lstrip(SPACE) for piece in pieces)
-        self.stretches = re.compile("(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        ends = set("\n,.;:!?") - {b for piece in pieces for a, b in zip(piece, piece[1:]) if re.match(LETTER, a)}
+        apart = f"{SPACE}*{LETTER}+(?=[{''.join(sorted(ends))}{SPACE}])"
+        self.stretches = re.compile("(?s).+" if crossing else f"{apart}|{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.stay_two = lru_cache(1 << 18)(lambda a, b: self.merged(a + b) == [x for x in (a, b) if x])
         longest = sorted(pieces, key=len)[-200:]
         if any(self.text_ids(text) != array("I", self.model.encode(text)).tobytes() for text in [*longest, " ".join(longest), "\x00\U0010ffff"]):
