@@ -27,25 +27,39 @@ UNIT = 1_000_000_000  # shares are whole parts of this
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """``lang, source, term, n, docs``: occurrences and documents of each term; a null term stands for each group itself."""
+    """``lang, term, docs, source, n``: partial counts of a term's documents, and of its occurrences by source as two arrays.
+
+    A null term stands for the sources of the language themselves.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", 32 << 20):
-            counts, held = defaultdict(Counter), defaultdict(Counter)
+            counts, held = defaultdict(lambda: defaultdict(Counter)), defaultdict(Counter)
             for lang, source, text in zip(*(part.column(c).to_pylist() for c in ("lang", "source")), pc.ascii_lower(part.column("text"))):
                 words = TERM.findall(text.as_py())
-                counts[lang, source].update(words)
-                held[lang, source].update(set(words))
-            for (lang, source), n in counts.items():
-                terms, docs = [None, *n], [0, *map(held[lang, source].__getitem__, n)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(terms), pa.string()), pa.array([source] * len(terms), pa.string()), pa.array(terms, pa.string()), pa.array([0, *n.values()], pa.int64()), pa.array(docs, pa.int64())],
-                    names=["lang", "source", "term", "n", "docs"],
+                counts[lang][source].update(words)
+                held[lang].update(set(words))
+            for lang, by_source in counts.items():
+                sizes = [1 + len(c) for c in by_source.values()]
+                coded = pa.array([t for c in by_source.values() for t in (None, *c)], pa.string()).dictionary_encode("encode")
+                codes = coded.indices.to_numpy()
+                order = pa.array(np.argsort(codes, kind="stable"))
+                offsets = pa.array(np.concatenate([[0], np.cumsum(np.bincount(codes))]), pa.int32())
+                sources = pa.array(by_source.keys(), pa.string()).take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
+                n = pa.array([n for c in by_source.values() for n in (0, *c.values())], pa.int64())
+                terms = coded.dictionary
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "lang": pa.array([lang] * len(terms), pa.string()),
+                        "term": terms,
+                        "docs": pa.array([held[lang][t] for t in terms.to_pylist()], pa.int64()),
+                        "source": pa.ListArray.from_arrays(offsets, sources.take(order)),
+                        "n": pa.ListArray.from_arrays(offsets, n.take(order)),
+                    }
                 )
 
     filled = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counted = filled.mapInArrow(run, "lang string, source string, term string, n long, docs long")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    return filled.mapInArrow(run, "lang string, term string, docs long, source array<string>, n array<long>")
 
 
 def share(count: str, total: str, terms: str) -> Column:
@@ -84,28 +98,26 @@ def priced_tables(counts: np.ndarray, totals: list[int], terms: int, widest: int
     return np.maximum(out, out.T)
 
 
-def source_distances(kept: DataFrame, groups: DataFrame, block: int = 256) -> DataFrame:
+def source_distances(counts: DataFrame, groups: DataFrame, block: int = 256) -> DataFrame:
     """``lang, source, item, value``: the summed difference of shares between each source and every other of its language.
 
-    ``kept`` holds ``lang, term, counts`` with an array of ``source, n``;
+    ``counts`` holds ``lang, source, term, n`` of the terms that count,
     ``groups`` holds ``lang, source, total, terms``.  Terms are dealt into
     blocks of about ``block``.
     """
     blocks = F.greatest(F.lit(1), F.ceil(F.col("terms") / block))
     per_lang = groups.groupBy("lang").agg(F.first("terms").alias("terms"))
-    rows = kept.join(per_lang, "lang").select("lang", F.pmod(F.xxhash64("term"), blocks).alias("block"), "counts.source", "counts.n")
+    rows = counts.join(per_lang, "lang").select("lang", F.pmod(F.xxhash64("term"), blocks).alias("block"), "source", "term", "n")
     heads = groups.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
 
-    def price(key: tuple, terms: pa.Table, heads: pa.Table) -> pa.Table:
-        names = heads.column("source").to_pylist()
-        place = {name: i for i, name in enumerate(names)}
-        counts = np.zeros((len(terms), len(names)), np.int64)
-        for row, (sources, n) in enumerate(zip(terms.column("source").to_pylist(), terms.column("n").to_pylist())):
-            counts[row, [place[s] for s in sources]] = n
-        values = priced_tables(counts, heads.column("total").to_pylist(), heads.column("terms")[0].as_py())
+    def price(key: tuple, rows: pa.Table, heads: pa.Table) -> pa.Table:
+        names = heads.column("source").combine_chunks()
+        terms = rows.column("term").combine_chunks().dictionary_encode()
+        table = np.zeros((len(terms.dictionary), len(names)), np.int64)
+        table[terms.indices.to_numpy(), pc.index_in(rows.column("source"), names).to_numpy()] = rows.column("n").to_numpy()
+        values = priced_tables(table, heads.column("total").to_pylist(), heads.column("terms")[0].as_py())
         a, b = np.nonzero(~np.eye(len(names), dtype=bool))
-        named = pa.array(names, pa.string())
-        return pa.table({"lang": pa.array([key[0].as_py()] * len(a), pa.string()), "source": named.take(pa.array(a)), "item": named.take(pa.array(b)), "value": values[a, b]})
+        return pa.table({"lang": pa.array([key[0].as_py()] * len(a), pa.string()), "source": names.take(pa.array(a)), "item": names.take(pa.array(b)), "value": values[a, b]})
 
     priced = rows.groupBy("lang", "block").cogroup(heads.groupBy("lang", "block")).applyInArrow(price, "lang string, source string, item string, value long")
     return priced.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
@@ -119,17 +131,20 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, most_terms: int = 50)
     exceeds that in the whole language.  Terms in fewer than ``min_docs`` of a language's
     documents do not count.  A null text, language or source counts as ''.
     """
-    counts = stored(term_counts(docs), "terms")
-    kept = counts.where("term is not null").groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("all"), F.collect_list(F.struct("source", "n")).alias("counts"))
-    kept = stored(kept.where(F.col("docs") >= min_docs), "kept")
-    each = kept.select("lang", "term", "all", F.inline("counts"))
+    partial = stored(term_counts(docs), "terms")
+    kept = partial.where("term is not null").groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum(F.aggregate("n", F.lit(0).cast("long"), lambda a, b: a + b)).alias("all"))
+    kept = stored(kept.where(F.col("docs") >= min_docs).drop("docs"), "kept")
+    by_source = F.inline(F.arrays_zip("source", "n"))
+    each = partial.join(kept, ["lang", "term"]).select("lang", "term", "all", by_source).groupBy("lang", "term", "all", "source")
+    each = stored(each.agg(F.sum("n").alias("n")), "counts")
     langs = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("all").alias("lang_total"))
     totals = each.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     zero = lambda c: F.coalesce(c, F.lit(0)).alias(c)
-    groups = counts.where("term is null").select("lang", "source").join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
+    groups = partial.where("term is null").select("lang", F.explode("source").alias("source")).distinct()
+    groups = groups.join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
     groups = stored(groups.select("lang", "source", zero("total"), zero("terms"), zero("lang_total")), "groups")
 
-    pairs = source_distances(kept.select("lang", "term", "counts"), groups.drop("lang_total"))
+    pairs = source_distances(each, groups)
     above = each.join(groups, ["lang", "source"]).withColumn("value", share("n", "total", "terms") - share("all", "lang_total", "terms")).where("value > 0")
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     ranked = lambda df, part: df.select("lang", "source", F.lit(part).alias("part"), "item", "value", F.row_number().over(order).alias("rank"))
