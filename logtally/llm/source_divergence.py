@@ -63,8 +63,10 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
 
 def share(count: str, total: str, terms: str) -> Column:
-    """A term's smoothed share of a total, in units from 1."""
-    return F.expr(f"1 + ({UNIT}BD * cast({count} + 5 as decimal(19, 0))) div cast({total} + 5 * {terms} as decimal(19, 0))")
+    """A term's smoothed share of a total, in units from 1: the division in two steps, whose products fit a long below 2.8e14 occurrences."""
+    whole = f"({total} + 5 * {terms})"
+    part = f"31250 * ({count} + 5)"
+    return F.expr(f"1 + 32000 * ({part} div {whole}) + 32000 * ({part} % {whole}) div {whole}")
 
 
 def _levels(counts: np.ndarray, total: int, terms: int) -> tuple[np.ndarray, np.ndarray]:
