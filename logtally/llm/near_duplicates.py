@@ -2,14 +2,16 @@
 
 Every shingle flips one bit of a sketch, so two sketches differ in no more
 bits than the sets differ in shingles.  Documents that are alike enough differ
-in at most ``d`` shingles, with ``d`` fixed by their size band; of ``d + 1``
-parts of their sketches one must then be equal.  Documents are joined on equal
-parts and verified on their whole sets, so no link is missed and none is false
-(but for equal 64-bit hashes of different shingles).
-
-Texts with equal sets are one class throughout.  Where few classes share a
-part, their pairs are verified one by one.  Where many do, blocks of them are
-verified together, and only links that join something new leave the task.
+in at most ``d`` shingles, with ``d`` fixed by their size band.  Of the ``d + 1``
+fullest parts of either sketch one is then equal: the fullest part that the
+documents have in common, since at most ``d`` others come before it.  Documents
+are joined on equal parts and verified on their whole sets, so no link is missed
+and none is false (but for equal 64-bit hashes of different shingles).
+
+Texts with equal sets are one class throughout.  All that share a part are first
+verified against two of them, which joins up large groups of near copies.  After
+that only documents that are still apart are compared: pair by pair where a part
+has few strays, else in blocks, of which only links that join something new leave the task.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.llm.common import documents, stored, text_slices
@@ -39,17 +41,28 @@ def part_counts(sizes: np.ndarray, bands: np.ndarray, percent: int) -> np.ndarra
     return 2 * (bands[np.searchsorted(bands, sizes, side="right")] - 1) * (100 - percent) // (100 + percent) + 1
 
 
+PART_BITS = 1024  # wide enough that shingles of unrelated texts seldom meet
+
+
 def sketch_parts(shingles: np.ndarray, bands: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of a set's sketch, in its own band and, if it can link there, the next one."""
+    """Hashes of the fullest parts of a set's sketch, in its own band and, if it can link there, the next one.
+
+    A tenth more parts are made than are needed, so that nearly empty ones,
+    which unrelated texts share by chance, are left out.
+    """
     n, out = len(shingles), []
     own = int(np.searchsorted(bands, n, side="right")) - 1
     for band in (own, own + 1) if n and 100 * n // percent >= bands[own + 1] else (own,) if n else ():
-        parts = int(part_counts(bands[band], bands, percent))
-        if parts > 1:  # else only equal sets link
-            bits = 64 * parts
-            odd = (np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)
-            place = np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)
-            out.append(mixed(np.packbits(odd, bitorder="little").view(np.uint64) + mixed(place)))
+        need = int(part_counts(bands[band], bands, percent))
+        if need > 1:  # else only equal sets link
+            parts = need + -(-need // 10)
+            bits, times = np.unique(shingles % np.uint64(PART_BITS * parts), return_counts=True)
+            bits = bits[times % 2 == 1]
+            held = (bits // np.uint64(PART_BITS)).astype(np.int64)
+            hashes = mixed(np.arange(parts, dtype=np.uint64) + np.uint64(band << 40))
+            np.add.at(hashes, held, mixed(bits + np.uint64(1)))
+            hashes = mixed(hashes)
+            out.append(hashes[np.lexsort((hashes, -np.bincount(held, minlength=parts)))[:need]])
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
@@ -92,79 +105,89 @@ def first_of_class(sketches: DataFrame) -> DataFrame:
 
 
 def shared_parts(sketches: DataFrame) -> DataFrame:
-    """``part, doc_id, n_shingles, nth, members`` for sketch parts that several classes have, each class by its first document."""
+    """``part, doc_id, n_shingles, members, first, other`` for sketch parts that several classes have, each class by its first document.
+
+    ``first`` and ``other`` are two of the part's documents.
+    """
     firsts = first_of_class(sketches).select(F.col("first").alias("doc_id"))
     rows = sketches.where(F.size("parts") > 0).join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     rows = rows.select("doc_id", F.col("n_shingles").cast("int").alias("n_shingles"), F.explode("parts").alias("part"))
-    of_part = Window.partitionBy("part")
-    counted = rows.withColumn("members", F.count(F.lit(1)).over(of_part)).where("members > 1")
-    return counted.withColumn("nth", F.row_number().over(of_part.orderBy("doc_id")) - 1)
+    several = rows.groupBy("part").agg(F.count(F.lit(1)).alias("members"), F.min("doc_id").alias("first"), F.max("doc_id").alias("other"))
+    return rows.join(several.where("members > 1"), "part")
+
 
+def _alike_sizes(a: str, b: str, percent: int) -> Column:
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
-def _joins(ids: np.ndarray, first: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect everything linked across two blocks (or within one, where all are ``first``)."""
+
+def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose sets share ``percent`` of their union."""
+    left, right = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"_{x}")) for x in "ab")
+    common = F.size(F.array_intersect("_a", "_b"))
+    return pairs.join(left, "a").join(right, "b").where(100 * common >= percent * (F.size("_a") + F.size("_b") - common)).select("a", "b")
+
+
+def _joins(ids: np.ndarray, group: np.ndarray, stray: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between documents of different groups, enough to connect all that are linked; one of each two is a stray."""
     tokens, codes = np.unique(np.concatenate(sets), return_inverse=True)
     sizes = np.array([len(s) for s in sets])
     starts = np.cumsum(sizes) - sizes
-    group, links, held = np.arange(len(ids)), [], np.zeros(len(tokens), dtype=np.int64)
-    for i in range(len(ids)):
+    group, links, held = group.copy(), [], np.zeros(len(tokens), dtype=np.int64)
+    for i in np.flatnonzero(stray):
         mine = codes[starts[i] : starts[i] + sizes[i]]
         held[mine] = 1
         common = np.add.reduceat(held[codes], starts)
         held[mine] = 0
         alike = 100 * common >= percent * (sizes + sizes[i] - common)
-        for j in np.flatnonzero(alike & (group != group[i]) & ((first != first[i]) | first.all())):
+        for j in np.flatnonzero(alike & (group != group[i])):
             if group[j] != group[i]:
                 links.append((int(ids[i]), int(ids[j])))
                 group[group == group[j]] = group[i]
     return links
 
 
-def candidate_pairs(shared: DataFrame, percent: int, few: int) -> DataFrame:
-    """``a, b``: pairs that share enough of the parts that ``few`` classes at most have.
+def links_in_blocks(members: DataFrame, sets: DataFrame, percent: int, block: int) -> DataFrame:
+    """``a, b``: links between groups that share a part, found by comparing blocks of its documents.
 
-    Sets that link differ in no more parts than shingles, so the others are
-    equal.  Where some of those are parts of more than ``few`` classes, the
-    pair is found there and may be missing here.
+    ``members`` holds ``part, doc_id, group, stray, members``.
     """
-    bands = size_bands(percent, 1 << 32)
-    counts = F.array(*(F.lit(int(n)) for n in part_counts(bands[:-1], bands, percent)))
-    own = lambda n: F.element_at(counts, F.size(F.filter(F.array(*(F.lit(int(b)) for b in bands[:-1])), lambda b: b <= n)))
-    members = shared.where(F.col("members") <= few).groupBy("part").agg(F.array_sort(F.collect_list(F.struct("doc_id", "n_shingles"))).alias("all"))
-    pairs = members.select(F.posexplode("all").alias("i", "x"), "all").select("x", F.explode(F.expr("slice(all, i + 2, size(all))")).alias("y"))
-    pairs = pairs.where(100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles")).groupBy("x", "y").count()
-    differ = F.floor((F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent) / (100 + percent))
-    return pairs.where(F.col("count") >= own(F.greatest("x.n_shingles", "y.n_shingles")) - differ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+    blocks = F.ceil(F.col("members") / block)
+    own = F.pmod(F.xxhash64("doc_id"), blocks)
+    cells = members.select("part", "doc_id", "group", "stray", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("against"))
+    cells = cells.select("part", "doc_id", "group", "stray", F.least("own", "against").alias("low"), F.greatest("own", "against").alias("high"))
+
+    def verify(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        ids, group, stray = (cell.column(c).to_numpy() for c in ("doc_id", "group", "stray"))
+        found = _joins(ids, group, stray, [np.asarray(s.values).view(np.uint64) for s in cell.column("shingles")], percent)
+        return pa.table([pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], []))], names=["a", "b"])
+
+    return cells.join(sets, "doc_id").groupBy("part", "low", "high").applyInArrow(verify, "a long, b long")
 
 
 def similar_links(docs: DataFrame, sketches: DataFrame, words: int, percent: int, few: int = 40, block: int = 1024) -> DataFrame:
     """``a, b``: links between first documents of different classes, enough to connect all that are linked."""
     shared = stored(shared_parts(sketches), "parts")
-    pairs = stored(candidate_pairs(shared, percent, few), "pairs")
-    many = shared.where(F.col("members") > few)
-    needed = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(many.select("doc_id")).distinct(), "needed")
     columns = lambda ids, sets: {"doc_id": ids, "shingles": _lists(sets)}
+    needed = stored(shared.select("doc_id").distinct(), "needed")
     sets = stored(_mapped(docs.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), words, "doc_id long, shingles array<long>", columns), "sets")
 
-    left, right = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"_{x}")) for x in "ab")
-    common = F.size(F.array_intersect("_a", "_b"))
-    pairs = pairs.join(left, "a").join(right, "b").where(100 * common >= percent * (F.size("_a") + F.size("_b") - common)).select("a", "b")
-
-    own, blocks = F.floor(F.col("nth") / block), F.ceil(F.col("members") / block)
-    cells = many.select("part", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    cells = cells.select("part", "doc_id", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-
-    def verify(cell: pa.Table) -> pa.Table:
-        cell = cell.combine_chunks()
-        found = _joins(
-            cell.column("doc_id").to_numpy(),
-            (cell.column("own").to_numpy() == cell.column("low").to_numpy()),
-            [np.asarray(s.values).view(np.uint64) for s in cell.column("shingles")],
-            percent,
-        )
-        return pa.table([pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], []))], names=["a", "b"])
-
-    return pairs.union(cells.join(sets, "doc_id").groupBy("part", "low", "high").applyInArrow(verify, "a long, b long"))
+    to_two = shared.select(F.col("doc_id").alias("a"), F.explode(F.array("first", "other")).alias("b")).where("a <> b")
+    links = stored(verified(to_two.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, percent), "links")
+
+    # Two documents of a part that has up to three have been compared.
+    groups = components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("_group"))
+    members = shared.where("members > 3").join(groups, "doc_id", "left").withColumn("group", F.coalesce("_group", "doc_id"))
+    members = stored(members.select("part", "doc_id", "n_shingles", "members", "group"), "members")
+    main = members.groupBy("part").agg(F.min_by("group", "doc_id").alias("main"), F.min("group").alias("low"), F.max("group").alias("high"))
+    members = members.join(main.where("low < high"), "part").withColumn("stray", F.col("group") != F.col("main"))
+    strays = members.groupBy("part").agg(F.count_if("stray").alias("strays"))
+    members = stored(members.join(strays, "part").select("part", "doc_id", "n_shingles", "members", "group", "stray", "strays"), "apart")
+
+    left, right = (members.where(F.col("strays") <= few).select("part", *(F.col(c).alias(f"{x}_{c}") for c in ("doc_id", "n_shingles", "group", "stray"))) for x in "ab")
+    pairs = left.where("a_stray").join(right, "part").where((F.col("a_group") != F.col("b_group")) & _alike_sizes("a_n_shingles", "b_n_shingles", percent))
+    pairs = pairs.select(F.least("a_doc_id", "b_doc_id").alias("a"), F.greatest("a_doc_id", "b_doc_id").alias("b")).distinct()
+    return links.union(verified(pairs, sets, percent)).union(links_in_blocks(members.where(F.col("strays") > few), sets, percent, block))
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
