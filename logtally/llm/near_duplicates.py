@@ -8,10 +8,11 @@ documents have in common, since at most ``d`` others come before it.  Documents
 are joined on equal parts and verified on their whole sets, so no link is missed
 and none is false (but for equal 64-bit hashes of different shingles).
 
-Texts with equal sets are one class throughout.  All that share a part are first
-verified against two of them, which joins up large groups of near copies.  After
-that only documents that are still apart are compared: pair by pair where a part
-has few strays, else in blocks, of which only links that join something new leave the task.
+Texts with equal sets are one class throughout.  Each document is first
+verified against one that it shares a part with, which joins up large groups of
+near copies.  After that only documents that are still apart are compared: pair
+by pair where a part has few strays, else in blocks, of which only links that
+join something new leave the task.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def part_counts(sizes: np.ndarray, bands: np.ndarray, percent: int) -> np.ndarra
     return 2 * (bands[np.searchsorted(bands, sizes, side="right")] - 1) * (100 - percent) // (100 + percent) + 1
 
 
-PART_BITS = 1024  # wide enough that shingles of unrelated texts seldom meet
+PART_BITS = 1 << 24  # so many that different shingles seldom share one; only those set are held
 
 
 def sketch_parts(shingles: np.ndarray, bands: np.ndarray, percent: int) -> np.ndarray:
@@ -105,15 +106,25 @@ def first_of_class(sketches: DataFrame) -> DataFrame:
 
 
 def shared_parts(sketches: DataFrame) -> DataFrame:
-    """``part, doc_id, n_shingles, members, first, other`` for sketch parts that several classes have, each class by its first document.
-
-    ``first`` and ``other`` are two of the part's documents.
-    """
+    """``part, doc_id, n_shingles, members`` for sketch parts that several classes have, each class by its first document."""
     firsts = first_of_class(sketches).select(F.col("first").alias("doc_id"))
     rows = sketches.where(F.size("parts") > 0).join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     rows = rows.select("doc_id", F.col("n_shingles").cast("int").alias("n_shingles"), F.explode("parts").alias("part"))
-    several = rows.groupBy("part").agg(F.count(F.lit(1)).alias("members"), F.min("doc_id").alias("first"), F.max("doc_id").alias("other"))
-    return rows.join(several.where("members > 1"), "part")
+    return rows.join(rows.groupBy("part").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "part")
+
+
+def still_apart(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of ``shared`` whose part has documents that ``links`` do not connect.
+
+    Adds each document's ``group`` and the part's first document as ``first``,
+    with its ``main`` group and size ``first_n``.
+    """
+    groups = components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("_group"))
+    members = shared.join(groups, "doc_id", "left").withColumn("group", F.coalesce("_group", "doc_id")).drop("_group")
+    first = F.min(F.struct("doc_id", "group", "n_shingles"))
+    parts = members.groupBy("part").agg(first.alias("f"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    parts = parts.select("part", F.col("f.doc_id").alias("first"), F.col("f.group").alias("main"), F.col("f.n_shingles").alias("first_n"))
+    return stored(members.join(parts, "part"), "apart")
 
 
 def _alike_sizes(a: str, b: str, percent: int) -> Column:
@@ -172,18 +183,16 @@ def similar_links(docs: DataFrame, sketches: DataFrame, words: int, percent: int
     needed = stored(shared.select("doc_id").distinct(), "needed")
     sets = stored(_mapped(docs.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), words, "doc_id long, shingles array<long>", columns), "sets")
 
-    to_two = shared.select(F.col("doc_id").alias("a"), F.explode(F.array("first", "other")).alias("b")).where("a <> b")
-    links = stored(verified(to_two.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, percent), "links")
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    members = still_apart(shared, links)
+    for _ in range(2):  # each document with the first one that it shares a part with, outside its group
+        other = members.where((F.col("group") != F.col("main")) & _alike_sizes("n_shingles", "first_n", percent))
+        links = stored(links.union(verified(other.groupBy(F.col("doc_id").alias("b")).agg(F.min("first").alias("a")).select("a", "b"), sets, percent)), "links")
+        members = still_apart(shared, links)
 
-    # Two documents of a part that has up to three have been compared.
-    groups = components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("_group"))
-    members = shared.where("members > 3").join(groups, "doc_id", "left").withColumn("group", F.coalesce("_group", "doc_id"))
-    members = stored(members.select("part", "doc_id", "n_shingles", "members", "group"), "members")
-    main = members.groupBy("part").agg(F.min_by("group", "doc_id").alias("main"), F.min("group").alias("low"), F.max("group").alias("high"))
-    members = members.join(main.where("low < high"), "part").withColumn("stray", F.col("group") != F.col("main"))
+    members = members.withColumn("stray", F.col("group") != F.col("main"))
     strays = members.groupBy("part").agg(F.count_if("stray").alias("strays"))
-    members = stored(members.join(strays, "part").select("part", "doc_id", "n_shingles", "members", "group", "stray", "strays"), "apart")
-
+    members = stored(members.join(strays, "part"), "strays")
     left, right = (members.where(F.col("strays") <= few).select("part", *(F.col(c).alias(f"{x}_{c}") for c in ("doc_id", "n_shingles", "group", "stray"))) for x in "ab")
     pairs = left.where("a_stray").join(right, "part").where((F.col("a_group") != F.col("b_group")) & _alike_sizes("a_n_shingles", "b_n_shingles", percent))
     pairs = pairs.select(F.least("a_doc_id", "b_doc_id").alias("a"), F.greatest("a_doc_id", "b_doc_id").alias("b")).distinct()
