@@ -67,6 +67,13 @@ def sketch_parts(shingles: np.ndarray, bands: np.ndarray, percent: int) -> np.nd
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """A sketch of the whole set with about one bit for each shingle, a power of two of them, in words of 64."""
+    bits = 1 << max(6, int(len(shingles)).bit_length())
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
+
+
 def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
@@ -131,11 +138,27 @@ def _alike_sizes(a: str, b: str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def _differing(a: str, b: str) -> Column:
+    """In how many bits two sketches differ, the wider one folded to the width of the other."""
+    width = F.least(F.size(a), F.size(b))
+    halves = lambda x: F.zip_with(F.slice(x, F.lit(1), width), F.slice(x, width + 1, width), lambda p, q: p.bitwiseXOR(q))
+    narrow = lambda x: F.when(F.size(x) > width, halves(x)).otherwise(F.col(x))
+    return F.aggregate(F.zip_with(narrow(a), narrow(b), lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, x: n + x)
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose sets share ``percent`` of their union."""
-    left, right = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"_{x}")) for x in "ab")
-    common = F.size(F.array_intersect("_a", "_b"))
-    return pairs.join(left, "a").join(right, "b").where(100 * common >= percent * (F.size("_a") + F.size("_b") - common)).select("a", "b")
+    """Those of the pairs ``a, b`` whose sets share ``percent`` of their union.
+
+    Sketches are compared first: they differ in no more bits than the sets in
+    shingles.  Whole sets are sent only for pairs that may still be alike.
+    The sizes of a pair must allow a link.
+    """
+    side = lambda x, *columns: sets.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in columns))
+    near = pairs.join(side("a", "n", "bits"), "a").join(side("b", "n", "bits"), "b")
+    near = near.where(_differing("a_bits", "b_bits") * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)).select("a", "b")
+    whole = near.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
+    common = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    return whole.where(100 * common >= percent * (F.size("a_shingles") + F.size("b_shingles") - common)).select("a", "b")
 
 
 def _joins(ids: np.ndarray, group: np.ndarray, stray: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -173,15 +196,15 @@ def links_in_blocks(members: DataFrame, sets: DataFrame, percent: int, block: in
         found = _joins(ids, group, stray, [np.asarray(s.values).view(np.uint64) for s in cell.column("shingles")], percent)
         return pa.table([pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], []))], names=["a", "b"])
 
-    return cells.join(sets, "doc_id").groupBy("part", "low", "high").applyInArrow(verify, "a long, b long")
+    return cells.join(sets.select("doc_id", "shingles"), "doc_id").groupBy("part", "low", "high").applyInArrow(verify, "a long, b long")
 
 
 def similar_links(docs: DataFrame, sketches: DataFrame, words: int, percent: int, few: int = 40, block: int = 1024) -> DataFrame:
     """``a, b``: links between first documents of different classes, enough to connect all that are linked."""
     shared = stored(shared_parts(sketches), "parts")
-    columns = lambda ids, sets: {"doc_id": ids, "shingles": _lists(sets)}
+    columns = lambda ids, sets: {"doc_id": ids, "n": pa.array([len(s) for s in sets], pa.int64()), "bits": _lists([parity_bits(s) for s in sets]), "shingles": _lists(sets)}
     needed = stored(shared.select("doc_id").distinct(), "needed")
-    sets = stored(_mapped(docs.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), words, "doc_id long, shingles array<long>", columns), "sets")
+    sets = stored(_mapped(docs.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), words, "doc_id long, n long, bits array<long>, shingles array<long>", columns), "sets")
 
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     members = still_apart(shared, links)
