@@ -21,7 +21,7 @@ from logtally.plans.tables import DEFAULT_NOW, access_view, table
 from logtally.session import shared_dir, staged, to_utc_datetime
 from logtally.sources import parquet_store
 from logtally.sources.json_logs import read_json_log as _read_json_log
-from logtally.sources.json_logs import split_request_lines
+from logtally.sources.json_logs import json_quarantine, split_request_lines
 
 # ----------------------------------------------------------------- view
 
@@ -295,8 +295,11 @@ def _json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.spread_lines(table(spark, tables_dir, "json_lines"))
 
 
-def read_json_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _read_json_log(_json_lines(spark, tables_dir), keep=["line_id"])
+def read_json_log(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Stored rows of the collector's lines; broken lines go to the ``quarantine`` folder with their text."""
+    lines = _json_lines(spark, tables_dir)
+    json_quarantine(lines, keep=["line_id"]).write.mode("append").parquet(quarantine or shared_dir(spark, "quarantine"))
+    return _read_json_log(lines, keep=["line_id"])
 
 
 def split_request(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,27 +30,47 @@ JSON_KEYS = [
     "http_referer",
     "request_time",
 ]
-_MESSAGE_SCHEMA = T.ArrayType(T.StructType([T.StructField(k, T.StringType()) for k in JSON_KEYS]))
+_OBJECT = T.StructType([T.StructField(k, T.StringType()) for k in JSON_KEYS])
+_IN_ARRAY = T.StructType([T.StructField("m", T.ArrayType(_OBJECT)), T.StructField("end", T.LongType())])
+_ALONE = T.StructType([T.StructField("end", T.LongType())])
 _OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
-def parse_message(message) -> Column:
-    """Parse one JSON text into a struct of the collector's keys, all as text.
+def _is_string(m: Column, key: str) -> Column:
+    """Whether the object's own ``key`` holds a JSON string; for the few values whose text leaves it open."""
+    value = F.try_variant_get(F.try_parse_json(m), f"$.{key}", "variant")
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
+
+
+def _read(m: Column, before: str, after: str, schema: T.StructType) -> Column:
+    """The text ``m`` between two others, with its own checksum as the last value, which no text can hold itself."""
+    return F.from_json(F.concat(F.lit(before), m, F.lit(after), F.xxhash64(m).cast("string"), F.lit("}")), schema, _OPTIONS)
 
-    Null unless the whole text is one object: read as the inside of an array,
-    a second object or text after the first one shows.  A ``request`` that is
-    not a string is null.
-    """
-    m = F.col(message) if isinstance(message, str) else message
-    objects = F.from_json(F.concat(F.lit("["), m, F.lit("]")), _MESSAGE_SCHEMA, _OPTIONS)
-    whole = (F.size(objects) == 1) & m.rlike(r"^\s*\{")
-    one = F.when(whole, F.get(objects, F.lit(0)))
-    return F.when(m.rlike(r'"request"\s*:\s*[^"\s]'), one.withField("request", F.lit(None).cast("string"))).otherwise(one)
+
+def _whole_object(m: Column, outer: Column) -> Column:
+    """The object that ``m`` is, if it is one and nothing else; ``outer`` is ``m`` read as the only element of an array."""
+    mark = F.xxhash64(m)
+    # Text that closes the array itself does not fit where no array is open.
+    alone = F.coalesce(_read(m, '{"m":', ',"end":', _ALONE)["end"] == mark, F.lit(False))
+    whole = m.rlike(r"^\s*\{") & (F.size(outer["m"]) == 1) & (outer["end"] == mark) & F.when(m.rlike(r"\}\s*\]"), alone).otherwise(True)
+    return F.when(whole, F.get(outer["m"], F.lit(0)))
 
 
 def with_parsed_json(lines: DataFrame, message: str = "message") -> DataFrame:
-    """Add ``_j`` (the parsed object), ``_ts`` and ``_valid`` to a frame of lines."""
-    df = lines.withColumn("_j", parse_message(message))
+    """Add ``_j`` (the line's object, all values as text), ``_ts`` and ``_valid`` to a frame of lines.
+
+    ``_j`` is null unless the whole text is one object.  In it a ``request``
+    that is not a string is null, and so is a ``status`` that is a string with
+    a sign.  What is parsed passes through ``explode``, over which the
+    optimizer does not copy the parse into each of its uses.
+    """
+    m = F.col(message)
+    read = lines.select("*", F.explode(F.array(_read(m, '{"m":[', '],"end":', _IN_ARRAY))).alias("_outer"))
+    one = F.col("_one")
+    read = read.select(*lines.columns, F.explode(F.array(_whole_object(m, F.col("_outer")))).alias("_one"))
+    request = F.when(~one["request"].rlike(r"^([\[{0-9-]|true$|false$)") | _is_string(m, "request"), one["request"])
+    status = F.when(~one["status"].startswith("-") | ~_is_string(m, "status"), one["status"])
+    df = read.withColumn("_j", F.when(one.isNotNull(), one.withField("request", request).withField("status", status))).drop("_one")
     ts = F.try_to_timestamp(F.col("_j.time_local"), F.lit(TIME_FORMAT))
     valid = F.col("_j").isNotNull() & ts.isNotNull()
     return df.withColumn("_ts", ts).withColumn("_valid", F.coalesce(valid, F.lit(False)))
@@ -106,7 +126,7 @@ def json_quarantine(lines: DataFrame, keep: list[str] | None = None) -> DataFram
 
 def split_request_lines(lines: DataFrame) -> DataFrame:
     """Lines whose message is an object with a string ``request``, split as the collector does."""
-    parsed = lines.withColumn("_j", parse_message("message"))
+    parsed = with_parsed_json(lines)
     request = F.col("_j.request")
     ok = request.isNotNull()
     parts = split_request(request)

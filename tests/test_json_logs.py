@@ -78,3 +78,22 @@ def test_split_request_keeps_lines_with_a_string_request(spark):
     assert sorted(rows) == [0, 1]
     assert (rows[0].method, rows[0].path, rows[0].query_string, rows[0].protocol) == ("GET", "/x", "a=1", "HTTP/2.0")
     assert rows[1].method is None
+
+
+def test_only_whole_objects_and_their_own_keys_count(spark):
+    good = json.dumps(GOOD)
+    after = ["] garbage", ", {}", ', "x": 5', '], "x": [5', ', "end": 1} x', "}", " x", ', "m": {}', '}], "end": 1} x', "[]"]
+    own = [dict(GOOD, meta={"request": 5}), dict(GOOD, meta=[{"status": "-5"}]), dict(GOOD, http_user_agent='a}], "b": [')]
+    typed = [dict(GOOD, request=5), dict(GOOD, request={"a": "GET /x HTTP/1.1"}), dict(GOOD, status="-5"), dict(GOOD, status=-5), dict(GOOD, request="{a b c")]
+    msgs = [good + a for a in after] + [f" {good}\n"] + [json.dumps(m) for m in own + typed]
+    lines = _lines(spark, msgs)
+    rows = [(r.path, r.status) for r in read_json_log(lines, keep=["line_id"]).orderBy("line_id").collect()]
+    assert rows == [("/a", 200)] * 4 + [(None, 200), (None, 200), ("/a", None), ("/a", -5), ("b", 200)]
+    assert sorted(r.line_id for r in json_quarantine(lines, keep=["line_id"]).collect()) == list(range(len(after)))
+    requests = [r.request for r in split_request_lines(lines).orderBy("line_id").collect()]
+    assert requests == [GOOD["request"]] * 6 + ["{a b c"]
+
+
+def test_each_line_is_parsed_once(spark, sf001):
+    plan = read_json_log(table(spark, sf001, "json_lines"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") <= 12
