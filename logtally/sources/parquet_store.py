@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from logtally.functions.expressions import with_time_partitions
 from logtally.schema import PARTITION_COLUMNS, STORED_COLUMNS, STORED_SCHEMA, VIEW_COLUMNS, VIEW_NAME
+from logtally.sources.versions import current_files, read_files, versions
 
 
 _log = logging.getLogger("logtally")
@@ -48,7 +49,13 @@ def conform_to_stored(df: DataFrame, fill: dict | None = None) -> DataFrame:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """Read a store this package wrote (flat or partitioned) with the stored schema."""
+    """Read a store this package wrote (flat or partitioned) with the stored schema.
+
+    Where files of the store were replaced, only the current ones are read.
+    """
+    if versions(spark, path):
+        files = [r.file for r in current_files(spark, path).select("file").collect()]  # as many as Spark lists to read them
+        return read_files(spark, path, files, STORED_SCHEMA).select(*STORED_COLUMNS)
     return spark.read.schema(STORED_SCHEMA).parquet(path).select(*STORED_COLUMNS)
 
 

@@ -199,33 +199,3 @@ def suspicious_from_rows(spark: SparkSession, state: str, now=None, threshold: i
 def realtime_from_rows(spark: SparkSession, state: str, now=None, hours: int = 1) -> DataFrame:
     """Current one-row realtime summary from the kept window rows."""
     return traffic.realtime_stats(window_rows(spark, state), now, hours)
-
-
-def start_refresh_reports(parsed: DataFrame, store: str, reports: str, checkpoint: str, now=None,
-                          trigger: dict | None = None) -> StreamingQuery:
-    """Store each micro-batch, then recompute the chosen reports over the trailing window.
-
-    Batches are stored as ``batch=<id>/year=/month=/day=/hour=`` folders under
-    ``store``; the reports (realtime figures, top paths, hourly traffic and
-    suspicious clients) are rewritten under ``reports/<name>`` after every
-    batch, reading only the partitions of the last week.
-    """
-    from logtally.operators.view import trailing_window
-    from logtally.sources.parquet_store import conform_to_stored
-
-    rows = parsed.select(*STORED_COLUMNS)
-    spark = parsed.sparkSession
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        conform_to_stored(batch).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(
-            f"{store}/batch={batch_id}"
-        )
-        stored = analysis_view(spark.read.parquet(store).select(*STORED_COLUMNS))
-        recent = trailing_window(stored, now, days=7)
-        traffic.realtime_stats(recent, now).write.mode("overwrite").parquet(f"{reports}/realtime_stats")
-        traffic.top_paths(recent, now).write.mode("overwrite").parquet(f"{reports}/top_paths")
-        traffic.hourly_stats(recent, now).write.mode("overwrite").parquet(f"{reports}/hourly_stats")
-        traffic.suspicious_ips(recent, now).write.mode("overwrite").parquet(f"{reports}/suspicious_ips")
-
-    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _start(writer, None, trigger)
