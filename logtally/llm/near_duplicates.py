@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.llm.common import documents, stored, text_slices
@@ -108,29 +108,32 @@ def sketched(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def first_of_class(sketches: DataFrame) -> DataFrame:
-    """``class, first``: the smallest id among the documents of each set."""
-    return sketches.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first"))
+    """``class, first, n_shingles``: the smallest id among the documents of each set, and the set's size."""
+    return sketches.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"))
 
 
 def shared_parts(sketches: DataFrame) -> DataFrame:
-    """``part, doc_id, n_shingles, members`` for sketch parts that several classes have, each class by its first document."""
-    firsts = first_of_class(sketches).select(F.col("first").alias("doc_id"))
-    rows = sketches.where(F.size("parts") > 0).join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    rows = rows.select("doc_id", F.col("n_shingles").cast("int").alias("n_shingles"), F.explode("parts").alias("part"))
-    return rows.join(rows.groupBy("part").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "part")
+    """``part, doc_id, n_shingles`` for sketch parts that several classes have, each class by its first document.
+
+    Parts are sent once, with nothing but their class.
+    """
+    of_part = Window.partitionBy("part")
+    rows = sketches.select(F.explode("parts").alias("part"), "class")
+    shared = rows.withColumns({"_low": F.min("class").over(of_part), "_high": F.max("class").over(of_part)}).where("_low < _high")
+    return shared.select("part", "class").distinct().join(first_of_class(sketches), "class").select("part", F.col("first").alias("doc_id"), "n_shingles")
 
 
 def still_apart(shared: DataFrame, links: DataFrame) -> DataFrame:
     """The rows of ``shared`` whose part has documents that ``links`` do not connect.
 
-    Adds each document's ``group`` and the part's first document as ``first``,
-    with its ``main`` group and size ``first_n``.
+    Adds each document's ``group``, how many ``members`` the part has, and its
+    first document as ``first``, with its ``main`` group and size ``first_n``.
     """
     groups = components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("_group"))
     members = shared.join(groups, "doc_id", "left").withColumn("group", F.coalesce("_group", "doc_id")).drop("_group")
     first = F.min(F.struct("doc_id", "group", "n_shingles"))
-    parts = members.groupBy("part").agg(first.alias("f"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    parts = parts.select("part", F.col("f.doc_id").alias("first"), F.col("f.group").alias("main"), F.col("f.n_shingles").alias("first_n"))
+    parts = members.groupBy("part").agg(first.alias("f"), F.count(F.lit(1)).alias("members"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    parts = parts.select("part", "members", F.col("f.doc_id").alias("first"), F.col("f.group").alias("main"), F.col("f.n_shingles").alias("first_n"))
     return stored(members.join(parts, "part"), "apart")
 
 
