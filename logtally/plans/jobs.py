@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.expressions import with_time_partitions
-from logtally.operators import adhoc, diagnostics, geo, latency, traffic, visitors, visits
+from logtally.operators import adhoc, diagnostics, geo, latency, outages, traffic, visitors, visits
 from logtally.operators import view as views
 from logtally.plans import ingest
 from logtally.plans.dashboard import site_dashboard as _site_dashboard
@@ -210,6 +210,10 @@ def latency_changes(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, hours
     return latency.latency_changes(access_view(spark, tables_dir), now, hours, baseline_days, min_requests)
 
 
+def path_outages(spark: SparkSession, tables_dir: str, min_failures: int = 2) -> DataFrame:
+    return outages.path_outages(access_view(spark, tables_dir), min_failures)
+
+
 def client_visits(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     return visits.client_visits(access_view(spark, tables_dir), gap_minutes)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.operators.adhoc import custom_sql
 from logtally.operators.geo import geo_enrich
 from logtally.operators.view import default_start, parse_start_time
 from logtally.plans.ingest import to_stored_schema
@@ -42,6 +43,16 @@ def search_log_files(spark: SparkSession, root: str, filters: dict, layouts: lis
     return rows
 
 
+def sql_log_folder(spark: SparkSession, root: str, sql: str, params: list | None = None, layouts: list[tuple[str, str]] | None = None) -> DataFrame:
+    """The result of a SELECT over all parsable lines below ``root``.
+
+    The statement sees them as ``raw_logs``, with ``file_name``, ``raw_line``
+    and the stored columns, and takes ``params`` for its ``?`` marks.  The
+    files are read in place; nothing is converted or written.
+    """
+    return custom_sql(spark, stored_log_files(spark, root, layouts), sql, params, "raw_logs")
+
+
 def convert_log_folder(
     spark: SparkSession,
     root: str,

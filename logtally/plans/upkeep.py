@@ -1,19 +1,23 @@
-"""Upkeep of an hour-partitioned store: merging small files, placing addresses anew.
+"""Upkeep of an hour-partitioned store: merging small files, placing addresses anew, archiving old requests.
 
-Both replace files in one step (see :mod:`logtally.sources.versions`), so an
+All replace files in one step (see :mod:`logtally.sources.versions`), so an
 interrupted run neither loses nor repeats a row.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.functions.expressions import utc_date
 from logtally.operators.geo import geo_enrich
+from logtally.operators.view import analysis_view
 from logtally.schema import PARTITION_COLUMNS, STORED_COLUMNS, STORED_SCHEMA
-from logtally.session import staged
+from logtally.session import staged, to_utc_datetime
 from logtally.sources.parquet_store import STORE_CODEC, read_store, write_store
-from logtally.sources.versions import current_files, read_files, replace_files
+from logtally.sources.versions import current_files, read_files, replace_files, retire_files, summaries
 
 
 def _rows_of(spark: SparkSession, store: str, files: DataFrame) -> DataFrame:
@@ -67,3 +71,27 @@ def refresh_store_geo(spark: SparkSession, store: str, networks: DataFrame) -> D
     if stale.take(1):
         replace_files(geo_enrich(_rows_of(spark, store, stale), networks), store, stale, write_store)
     return read_store(spark, store)
+
+
+_DAY = ["date", "path", "status", "country"]
+
+
+def archive_old_requests(spark: SparkSession, store: str, keep_days: int = 7, now=None) -> DataFrame:
+    """Take requests of days before ``now`` minus ``keep_days`` out of the store and return the daily totals of all that ever were.
+
+    One row per ``date, path, status, country`` with ``request_count,
+    total_bytes, total_time``.  The totals are kept beside the store and count
+    from the same moment on from which the store no longer holds the requests,
+    so an interrupted run neither loses nor repeats one.  Expired requests that
+    arrive later are added by the next run.
+    """
+    first = (to_utc_datetime(now) - timedelta(days=keep_days)).date()
+    day = F.make_date("year", "month", "day")
+    old = staged(current_files(spark, store).where(day < F.lit(first)), "expired-files")
+    if old.take(1):
+        rows = analysis_view(_rows_of(spark, store, old)).withColumn("date", utc_date("timestamp").cast("string"))
+        micros = F.round(F.col("request_time") * 1_000_000).cast("long")  # whole numbers add up alike in any order
+        totals = rows.groupBy(*_DAY).agg(F.count(F.lit(1)).alias("request_count"), F.sum("bytes_sent").alias("total_bytes"), F.sum(micros).alias("total_micros"))
+        retire_files(store, old, "totals", totals)
+    kept = summaries(spark, store, "totals", "date string, path string, status int, country string, request_count long, total_bytes long, total_micros long")
+    return kept.groupBy(*_DAY).agg(F.sum("request_count").alias("request_count"), F.sum("total_bytes").alias("total_bytes"), (F.sum("total_micros") / 1_000_000).alias("total_time"))

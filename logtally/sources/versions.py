@@ -22,9 +22,9 @@ _HOUR = "/".join(f"{c}=([0-9]+)" for c in PARTITION_COLUMNS)
 _FILE = f"((?:_versions/[^/]+/data/)?{_HOUR}/[^/]+)$"
 
 
-def versions(spark: SparkSession, store: str) -> list[str]:
-    """The ids of the replacements that are complete, one for each time that files were replaced."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/_versions/*/retired/_SUCCESS")
+def versions(spark: SparkSession, store: str, part: str = "retired") -> list[str]:
+    """The ids of the replacements whose ``part`` is complete; the list of retired files is written last."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/_versions/*/{part}/_SUCCESS")
     found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
     return sorted(f.getPath().getParent().getParent().getName() for f in found)
 
@@ -90,3 +90,15 @@ def add_rows(rows: DataFrame, store: str, version: str, write) -> None:
     spark = rows.sparkSession
     if version not in versions(spark, store):
         _commit(rows, store, version, spark.createDataFrame([], "file string"), lambda rows, folder: write(rows, folder, mode="overwrite"))
+
+
+def retire_files(store: str, files: DataFrame, name: str, summary: DataFrame) -> None:
+    """Take ``files`` out of the store and keep ``summary`` of them beside it, both in one step."""
+    _commit(summary, store, uuid.uuid4().hex, files, lambda rows, folder: rows.write.parquet(f"{folder.rsplit('/', 1)[0]}/{name}"))
+
+
+def summaries(spark: SparkSession, store: str, name: str, schema: str) -> DataFrame:
+    """The rows of every summary ``name`` that :func:`retire_files` has kept."""
+    kept = sorted({*versions(spark, store)} & {*versions(spark, store, name)})
+    folders = [f"{store.rstrip('/')}/_versions/{v}/{name}" for v in kept]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtally.operators.reconcile import reconcile
-from logtally.plans.log_folder import convert_log_folder, search_log_files, stored_log_files
+from logtally.plans.log_folder import convert_log_folder, search_log_files, sql_log_folder, stored_log_files
 from logtally.schema import STORED_COLUMNS
 from logtally.sources import parquet_store as ps
 from logtally.sources.log_files import text_log_files
@@ -79,3 +79,10 @@ def test_mixed_store_matches_columns_by_name(spark, tmp_path):
     padded.write.parquet(f"{root}/year=2026/month=03/day=02/hour=09")
     rows = ps.load_mixed_store(spark, root).orderBy("country").collect()
     assert [(r.path, r.status, r.country, r.year, r.month, r.day, r.hour) for r in rows] == [("/a", 200, c, 2026, 3, 2, 9) for c in (None, "A")]
+
+
+def test_sql_over_raw_files(spark, folders):
+    sql = "SELECT status, count(*) AS n, max(file_name) AS f FROM raw_logs WHERE path <> ? GROUP BY status"
+    assert sorted(map(tuple, sql_log_folder(spark, folders[1], sql, ["/none"]).collect())) == [(200, 7, "edge-2.log"), (401, 1, "x/access.log.2.gz")]
+    with pytest.raises(ValueError):
+        sql_log_folder(spark, folders[1], "DROP TABLE raw_logs")

@@ -4,11 +4,14 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from logtally.operators.geo import geo_enrich
+from logtally.operators.view import analysis_view
 from logtally.plans import upkeep
 from logtally.plans.tables import table
 from logtally.schema import PARTITION_COLUMNS, STORED_COLUMNS
+from logtally.session import staged
 from logtally.sources import versions
 from logtally.sources.parquet_store import read_store, write_store
 from tests.conftest import rows_of
@@ -78,3 +81,20 @@ def test_places_follow_the_networks(spark, sf001, store):
     done = versions.versions(spark, store)
     assert rows_of(upkeep.refresh_store_geo(spark, store, networks)) == want and versions.versions(spark, store) == done
     assert read_store(spark, store).select(*PARTITION_COLUMNS).distinct().count() > 48
+
+
+def test_archived_days_are_counted_once(spark, store):
+    before = read_store(spark, store)
+    days = lambda df, last: {(r.date, r.n, r.b) for r in df.where(f"date <= '{last}'").groupBy("date").agg(F.sum("request_count").alias("n"), F.sum("total_bytes").alias("b")).collect()}
+    view = analysis_view(before).withColumns({"date": F.date_format("timestamp", "yyyy-MM-dd"), "request_count": F.lit(1), "total_bytes": F.col("bytes_sent")})
+    want, late = days(view, "2026-02-02"), staged(before.where("day = 1").limit(3), "late")
+    kept = rows_of(before.where("day > 2"))
+
+    upkeep.archive_old_requests(spark, store, keep_days=7, now="2026-02-09 12:00:00")
+    totals = upkeep.archive_old_requests(spark, store, keep_days=7, now="2026-02-10 00:00:00")
+    assert days(totals, "2026-12-31") == want and rows_of(read_store(spark, store)) == kept
+    rows = rows_of(totals)
+    assert rows_of(upkeep.archive_old_requests(spark, store, keep_days=7, now="2026-02-10 00:00:00")) == rows
+    write_store(late, store)
+    again = upkeep.archive_old_requests(spark, store, keep_days=7, now="2026-02-10 00:00:00")
+    assert again.agg(F.sum("request_count")).first()[0] == sum(n for _, n, _ in want) + 3 and rows_of(read_store(spark, store)) == kept
