@@ -45,6 +45,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_i
                     piece = ids[4 * start : 4 * (start + window)]
                     rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), n))
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], schema=schema)
+        table.clear()  # the worker process may serve other jobs next
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, PIECES)
 
