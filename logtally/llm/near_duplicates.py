@@ -209,12 +209,11 @@ def similar_links(docs: DataFrame, sketches: DataFrame, words: int, percent: int
     needed = stored(shared.select("doc_id").distinct(), "needed")
     sets = stored(_mapped(docs.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), words, "doc_id long, n long, bits array<long>, shingles array<long>", columns), "sets")
 
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    # Each document with the first one that it shares a part with.
+    members = still_apart(shared, docs.sparkSession.createDataFrame([], "a long, b long"))
+    other = members.where((F.col("group") != F.col("main")) & _alike_sizes("n_shingles", "first_n", percent))
+    links = stored(verified(other.groupBy(F.col("doc_id").alias("b")).agg(F.min("first").alias("a")).select("a", "b"), sets, percent), "links")
     members = still_apart(shared, links)
-    for _ in range(2):  # each document with the first one that it shares a part with, outside its group
-        other = members.where((F.col("group") != F.col("main")) & _alike_sizes("n_shingles", "first_n", percent))
-        links = stored(links.union(verified(other.groupBy(F.col("doc_id").alias("b")).agg(F.min("first").alias("a")).select("a", "b"), sets, percent)), "links")
-        members = still_apart(shared, links)
 
     members = members.withColumn("stray", F.col("group") != F.col("main"))
     strays = members.groupBy("part").agg(F.count_if("stray").alias("strays"))
