@@ -15,8 +15,11 @@ from logtally.llm.common import documents, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that a classifier trained on the folder's quality labels rejects."""
-    model = quality.train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    """Drop the texts that a classifier trained on the folder's quality labels rejects; without labels all stay."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality is not null")
+    if not labels.join(docs.select("doc_id"), "doc_id", "left_semi").take(1):
+        return docs
+    model = quality.train_quality(docs, labels)
     return docs.where(quality.quality_score(model, F.col("text")) >= 0.7)
 
 
