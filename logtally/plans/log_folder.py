@@ -19,15 +19,19 @@ from logtally.sources.log_files import JSON_LINES, log_file_lines, parsed_text
 from logtally.sources.parquet_store import write_store
 
 
-def stored_log_files(spark: SparkSession, root: str, layouts: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Parsable lines of all files below ``root``: ``file_name``, ``raw_line`` and the stored columns."""
-    lines = log_file_lines(spark, root, layouts)
+def stored_lines(lines: DataFrame, layouts: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Those of the lines ``file_name, layout, line`` that parse: ``file_name``, ``raw_line`` and the stored columns."""
     keys = ["file_name", "raw_line"]
     text = to_stored_schema(parsed_text(lines, layouts), tuple(keys))
     collected = lines.where(F.col("layout") == JSON_LINES).select("file_name", F.col("line").alias("raw_line"), F.col("line").alias("message"))
     return text.unionByName(read_json_log(collected, keep=keys))
 
 
+def stored_log_files(spark: SparkSession, root: str, layouts: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Parsable lines of all files below ``root``: ``file_name``, ``raw_line`` and the stored columns."""
+    return stored_lines(log_file_lines(spark, root, layouts), layouts)
+
+
 def search_log_files(spark: SparkSession, root: str, filters: dict, layouts: list[tuple[str, str]] | None = None) -> DataFrame:
     """Original lines whose stored columns equal every value in ``filters``, with those columns.
 

@@ -46,9 +46,21 @@ def _name_below(root: str) -> Column:
     return F.when(at > 0, F.substring(path, at + len(folder), F.length(path))).otherwise(path)
 
 
-def log_file_lines(spark: SparkSession, root: str, layouts: list[tuple[str, str]] | None = None) -> DataFrame:
-    """``file_name, layout, line`` for every line of the files below ``root`` that a pattern matches."""
-    named = spark.read.option("recursiveFileLookup", "true").text(root, lineSep="\n").withColumn("file_name", _name_below(root))
+def log_file_list(spark: SparkSession, root: str) -> DataFrame:
+    """``file_name, length, modified`` of every file below ``root``; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return files.select(_name_below(root).alias("file_name"), "length", F.col("modificationTime").alias("modified"))
+
+
+def log_file_lines(spark: SparkSession, root: str, layouts: list[tuple[str, str]] | None = None, names: list[str] | None = None) -> DataFrame:
+    """``file_name, layout, line`` for every line of the files below ``root`` that a pattern matches.
+
+    ``names`` reads only some of the files, as :func:`log_file_list` calls them.
+    """
+    # Signs that would otherwise make a name a pattern.
+    exact = lambda name: re.sub(r"([][{}*?\\])", r"\\\1", name)
+    paths = root if names is None else [f"{root.rstrip('/')}/{exact(name)}" for name in names]
+    named = spark.read.option("recursiveFileLookup", "true").text(paths, lineSep="\n").withColumn("file_name", _name_below(root))
     base = F.substring_index("file_name", "/", -1)
     layout = F.lit(None).cast("string")
     for pattern, name in reversed(DEFAULT_LAYOUTS if layouts is None else layouts):
