@@ -6,13 +6,17 @@ numbers.  Looser candidates (national phone numbers, spelled-out e-mail
 addresses, social-security numbers) are judged.  Labelers vote on every
 candidate, by its shape, by lists of known values, by the words before it and
 by what touches it; expectation-maximisation over all votes of the corpus
-estimates how reliable each labeler is, and a logistic span classifier trained
-on the resulting chances decides which loose candidates count.
+estimates how reliable each labeler is for each kind, with the strict finds as
+known cases.  A logistic span classifier, trained on the resulting chances with
+the votes and the word before each candidate, decides which loose ones count.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +79,10 @@ def certain_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def votes(text: str, kind: int, start: int, end: int, strict: bool) -> list[int]:
-    """Each labeler's vote on a candidate: 1 for personal data, -1 against, 0 without an opinion."""
+    """Each labeler's vote on a candidate: 1 for personal data, -1 against, 0 without an opinion.
+
+    That a value could be valid is no opinion; only what other numbers and names seldom have is.
+    """
     value, before = text[start:end], text[max(0, start - 40) : start]
     digits = re.sub("[^0-9]", "", value)
     if kind == 0:
@@ -85,69 +92,89 @@ def votes(text: str, kind: int, start: int, end: int, strict: bool) -> list[int]
     elif kind == 2:
         known = 1 if digits[0] in "3456" else -1
     elif kind == 3:
-        known = -1 if not strict and digits[0] in "01" else 1
+        known = 1 if strict else -1 if digits[0] in "01" else 0
     else:
-        known = -1 if digits[:3] in ("000", "666") or digits[0] == "9" else 1
+        known = -1 if digits[:3] in ("000", "666") or digits[0] == "9" else 0
+    shape = 1 if strict or value[0] == "(" else 0
     context = 1 if SPEAKS_FOR.search(before) else -1 if SPEAKS_AGAINST.search(before) else 0
     touches = text[start - 1 : start].isalnum() or text[end : end + 1].isalnum()
-    return [1 if strict else 0, known, context, -1 if touches else 1]
+    return [shape, known, context, -1 if touches else 0]
+
+
+WORDS = 256  # groups into which the words before candidates are hashed; group 0 has none
+_LAST_WORD = re.compile(r"([^\W\d_]+)[\W_]*\Z")
 
 
 def candidates(text: str | None) -> list[tuple[int, int, int, int, bool]]:
     """``kind, start, end, pattern, certain`` of a text's candidates, by kind and start; null counts as empty.
 
-    ``pattern`` writes the kind and the four votes as digits.
+    ``pattern`` is a number for what the classifier sees: the kind (5 more for
+    a loose candidate) and the four votes as digits, times ``WORDS``, and for a
+    loose one the group of the word before it.
     """
     text = text or ""
     certain = certain_spans(text)
     spans = [(*s, True) for s in certain]
+    taken = sorted((s, e) for _, s, e in certain)
+    starts, reach = [s for s, _ in taken], list(accumulate((e for _, e in taken), max))
     for name, rule in _LOOSE if len(text) >= 9 else []:
         for m in rule.finditer(text) if name != "email" or "at" in text and ("(at)" in text or "[at]" in text) else []:
-            if not any(s < m.end() and m.start() < e for _, s, e, _ in spans):
+            before = bisect_left(starts, m.end())  # of the spans that begin before its end, does one reach its start?
+            if not before or reach[before - 1] <= m.start():
                 spans.append((KINDS.index(name), *m.span(), False))
     out = []
     for kind, start, end, strict in sorted(spans):
-        pattern = kind
+        pattern = kind if strict else kind + len(KINDS)
         for v in votes(text, kind, start, end, strict):
             pattern = 10 * pattern + v + 1
-        out.append((kind, start, end, pattern, strict))
+        word = None if strict else _LAST_WORD.search(text[max(0, start - 40) : start])
+        out.append((kind, start, end, WORDS * pattern + (1 + crc32(word[1].lower().encode()) % (WORDS - 1) if word else 0), strict))
     return out
 
 
-def labeler_chances(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """The chance of each vote pattern to be personal data, by expectation-maximisation.
+def labeler_chances(votes: np.ndarray, counts: np.ndarray, certain: np.ndarray, rounds: int = 50) -> np.ndarray:
+    """The chance of each vote pattern of one kind to be personal data, by expectation-maximisation.
 
-    Every labeler has a rate of each vote for true and for false candidates;
-    patterns begin at the mean of their votes, and each rate at one vote seen.
+    A labeler's vote is worth as much as it is likelier among true than among
+    false candidates.  Each is held to be right more often than wrong, but never
+    sure, so a common false value cannot turn the votes around; to have no
+    opinion says nothing.  ``certain`` patterns are true throughout, and those
+    without any vote stay below one half.
     """
-    chance = np.clip(0.5 + votes.mean(axis=1) / 2, 0.05, 0.95)
+    worth = np.ones((votes.shape[1], 2))  # of votes for and against, as logarithms of a ratio
     for _ in range(rounds):
-        odds = np.log(((chance * counts).sum() + 1) / (((1 - chance) * counts).sum() + 1))
-        for j in range(votes.shape[1]):
-            cast = votes[:, j, None] == np.array([-1, 0, 1])
-            true, false = ((w * counts) @ cast + 1.0 for w in (chance, 1 - chance))
-            odds = odds + cast @ np.log((true / true.sum()) / (false / false.sum()))
-        chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        odds = -0.2 + (votes > 0) @ worth[:, 0] - (votes < 0) @ worth[:, 1]
+        chance = np.where(certain, 1.0, 1 / (1 + np.exp(-odds)))
+        true, false = chance * counts, (1 - chance) * counts
+        share = lambda mass, cast: (mass @ cast + 1) / (mass.sum() + 2)
+        ratios = [np.log(share(true, votes == v) / share(false, votes == v)) * v for v in (1, -1)]
+        worth = np.clip(np.stack(ratios, axis=1), 0.5, 4.0)
     return chance
 
 
-def span_classifier(counts: dict[int, int], steps: int = 500) -> frozenset[int]:
-    """The candidate patterns that count as personal data, for the corpus's ``counts`` of patterns.
+def span_classifier(counts: dict[int, int], steps: int = 500) -> tuple[dict[int, float], list[float]]:
+    """What speaks for each loose kind with its votes, and for each group of words before; together 0 or more counts.
 
-    A logistic model over the kind and the votes, trained towards the chances
-    that the labelers' estimated reliabilities give.
+    A logistic model over the corpus's ``counts`` of patterns, trained towards
+    the chances that the labelers' estimated reliabilities give.
     """
-    if not counts:
-        return frozenset()
-    patterns = sorted(counts)
-    digits = np.array([[int(c) for c in f"{p:05d}"] for p in patterns])
-    cast, weight = digits[:, 1:] - 1, np.array([counts[p] for p in patterns], dtype=float)
-    goal = labeler_chances(cast, weight)
-    x = np.hstack([np.eye(len(KINDS))[digits[:, 0]], cast, np.ones((len(patterns), 1))])
-    share, w = np.sqrt(weight) / np.sqrt(weight).sum(), np.zeros(x.shape[1])
+    patterns = np.array(sorted(counts), dtype=np.int64)
+    weight = np.array([counts[p] for p in patterns.tolist()], dtype=float)
+    digits = patterns[:, None] // WORDS // 10 ** np.arange(4, -1, -1) % 10
+    kind, loose, cast = digits[:, 0] % len(KINDS), digits[:, 0] >= len(KINDS), digits[:, 1:] - 1
+    goal = np.ones(len(patterns))
+    for k in np.unique(kind[loose]):
+        goal[kind == k] = labeler_chances(cast[kind == k], weight[kind == k], ~loose[kind == k])
+    if not loose.any():
+        return {}, [0.0] * WORDS
+    kind, cast, goal, weight, patterns = (x[loose] for x in (kind, cast, goal, weight, patterns))
+    own = np.eye(len(KINDS))[kind]
+    x = np.hstack([own, (own[:, :, None] * cast[:, None, :]).reshape(len(own), -1), np.eye(WORDS)[patterns % WORDS]])
+    share, w = np.log1p(weight) / np.log1p(weight).sum(), np.zeros(x.shape[1])
     for _ in range(steps):
-        w += 1.0 * ((share * (goal - 1 / (1 + np.exp(-x @ w)))) @ x - 1e-3 * w)
-    return frozenset(p for p, z in zip(patterns, x @ w) if z >= 0)
+        w += (share * (goal - 1 / (1 + np.exp(-x @ w)))) @ x - 1e-4 * w
+    by_votes = x[:, :-WORDS] @ w[:-WORDS]
+    return dict(zip((patterns // WORDS).tolist(), by_votes.tolist())), w[-WORDS:].tolist()
 
 
 _SPANS = T.ArrayType(T.StructType([T.StructField(n, T.IntegerType()) for n in ("kind", "start", "end", "pattern")] + [T.StructField("certain", T.BooleanType())]))
@@ -160,8 +187,8 @@ def candidate_spans(text: Column) -> Column:
     return F.arrow_udf(lambda t: pa.array([[dict(zip(names, c)) for c in candidates(x.as_py())] for x in t], _ARROW), _SPANS)(text)
 
 
-def accepted_patterns(found: DataFrame) -> frozenset[int]:
-    """Train on the ``candidates`` column of all rows; only a count per vote pattern reaches the driver."""
+def trained_classifier(found: DataFrame) -> tuple[dict[int, float], list[float]]:
+    """Train on the ``candidates`` column of all rows; only a count per pattern reaches the driver."""
     seen = found.select(F.explode("candidates.pattern").alias("pattern")).groupBy("pattern").count()
     return span_classifier({r.pattern: r["count"] for r in seen.collect()})
 
@@ -171,11 +198,11 @@ def redacted(docs: DataFrame) -> DataFrame:
 
     Null texts stay null and ``n_chars``, where there is one, follows the text.
     """
-    accepted = accepted_patterns(docs.select(candidate_spans(F.col("text")).alias("candidates")))
+    by_votes, by_word = trained_classifier(docs.select(candidate_spans(F.col("text")).alias("candidates")))
 
     def clean(text: str | None) -> str | None:
         parts, at = [], 0
-        for start, end, kind in sorted((s, e, k) for k, s, e, p, certain in candidates(text) if certain or p in accepted):
+        for start, end, kind in sorted((s, e, k) for k, s, e, p, certain in candidates(text) if certain or by_votes[p // WORDS] + by_word[p % WORDS] >= 0):
             if start >= at:
                 parts += [text[at:start], f"<{KINDS[kind].upper()}>"]
             at = max(at, end)
@@ -195,10 +222,13 @@ def _joined(spans: Column) -> Column:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All personal data of all documents, as ``kind:start:end`` in code points, with counts of the certain ones."""
     found = stored(documents(spark, tables_dir).select("doc_id", candidate_spans(F.col("text")).alias("candidates")), "candidates")
-    accepted = F.array(*map(F.lit, sorted(accepted_patterns(found)))).cast("array<int>")
+    by_votes, by_word = trained_classifier(found)
+    of_votes = F.create_map(*(F.lit(x) for item in by_votes.items() for x in item)).cast("map<int,double>")
+    of_word = F.array(*map(F.lit, by_word))
+    counts_too = lambda s: F.element_at(of_votes, F.floor(s["pattern"] / WORDS).cast("int")) + F.element_at(of_word, s["pattern"] % WORDS + 1) >= 0
     certain = F.filter("candidates", lambda s: s["certain"])
     kinds = F.transform(certain, lambda s: s["kind"])
     counts = [F.size(F.array_remove(kinds, -1)) - F.size(F.array_remove(kinds, k)) for k in range(4)]
     counts = [n.cast("long").alias(f"n_{name}") for n, name in zip(counts, KINDS)]
-    spans = F.filter("candidates", lambda s: s["certain"] | F.array_contains(accepted, s["pattern"]))
+    spans = F.filter("candidates", lambda s: s["certain"] | counts_too(s))
     return found.select("doc_id", *counts, F.sha2(_joined(certain), 256).alias("base_sha256"), _joined(spans).alias("spans"))

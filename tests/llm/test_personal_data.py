@@ -54,6 +54,26 @@ def test_redaction_and_loose_candidates(spark):
     assert pd_.redacted(docs.limit(0)).count() == 0 and pd_.redacted(docs).columns == docs.columns
 
 
+def test_context_decides_on_loose_candidates(spark, tmp_path):
+    # Numbers made up for this test.
+    false = ["part 212-555-1234 in stock", "order 123-45-6789 shipped"] * 500
+    true = ["call 212-555-1234 now", "her social security number 123-45-6789", "write to jo (at) example.org"] * 5
+    docs = spark.createDataFrame(list(enumerate(false + true + ["or +1 212 555 1234"])), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spans = {r.doc_id: r.spans for r in pd_.personal_data(spark, str(tmp_path)).collect()}
+    assert {spans[i] for i in range(1000)} == {""}
+    assert [spans[i].split(":")[0] for i in range(1000, 1006)] == ["phone", "ssn", "email"] * 2
+    cleaned = {r.doc_id: r.text for r in pd_.redacted(docs).collect()}
+    assert cleaned[0] == false[0] and cleaned[1000] == "call <PHONE> now"
+    assert [i for i, s in spans.items() if s] == [i for i, t in cleaned.items() if "<" in t]
+
+
+def test_time_grows_with_the_length_of_a_text():
+    # Many spans in one text: each candidate is held against its neighbours alone.
+    text = "+1 212 555 1234, 212-555-1234; " * 20_000
+    assert len(pd_.candidates(text)) == 40_000
+
+
 def test_documents_query(spark, sf001):
     rows = {r.doc_id: r for r in pd_.personal_data(spark, sf001).collect()}
     for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", F.col("text")).collect():
