@@ -30,8 +30,12 @@ from logtally.llm.shingles import mixed, shingle_sets
 
 
 def size_bands(percent: int, most: int = 1 << 40) -> np.ndarray:
-    """The smallest set size of each band; sets that can link lie in one band or in neighbours."""
-    starts, growth = [1], max(1.4, 100 / percent)
+    """The smallest set size of each band; sets that can link lie in one band or in neighbours.
+
+    Bands this wide need the fewest parts: of narrower ones more sets need two
+    sketches, of wider ones each sketch has more parts.
+    """
+    starts, growth = [1], max(1.6, 100 / percent)
     while starts[-1] < most:
         starts.append(max(starts[-1] + 1, int(starts[-1] * growth) + 1))
     return np.array(starts)
@@ -94,33 +98,47 @@ def _mapped(docs: DataFrame, words: int, schema: str, columns) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def sketched(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, class, parts`` of every row: equal sets have equal classes, an empty set has none."""
-    bands = size_bands(percent)
-    name = lambda s: int(mixed(np.bitwise_xor.reduce(mixed(s), keepdims=True) + s.sum(keepdims=True)).view(np.int64)[0]) if len(s) else None
+def class_name(shingles: np.ndarray) -> int | None:
+    """A hash of a whole set; an empty one has none."""
+    return int(mixed(np.bitwise_xor.reduce(mixed(shingles), keepdims=True) + shingles.sum(keepdims=True)).view(np.int64)[0]) if len(shingles) else None
+
+
+def classes(docs: DataFrame, words: int) -> DataFrame:
+    """``doc_id, n_shingles, class`` of every row: equal sets have equal classes, an empty set has none."""
     columns = lambda ids, sets: {
         "doc_id": ids,
         "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-        "class": pa.array([name(s) for s in sets], pa.int64()),
-        "parts": _lists([sketch_parts(s, bands, percent) for s in sets]),
+        "class": pa.array([class_name(s) for s in sets], pa.int64()),
     }
-    return _mapped(docs, words, "doc_id long, n_shingles long, class long, parts array<long>", columns)
+    return _mapped(docs, words, "doc_id long, n_shingles long, class long", columns)
 
 
-def first_of_class(sketches: DataFrame) -> DataFrame:
-    """``class, first, n_shingles``: the smallest id among the documents of each set, and the set's size."""
-    return sketches.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"))
+def class_parts(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``part, class``: the sketch parts of every set, once for the copies that one task reads."""
+    bands = size_bands(percent)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()
+        for texts in text_slices(batches, "text"):
+            new = {class_name(s): s for s in shingle_sets(texts.column("text"), words) if len(s)}
+            parts = {name: sketch_parts(s, bands, percent) for name, s in new.items() if name not in sent}
+            sent |= parts.keys()
+            names = np.repeat(np.array(list(parts), np.int64), [len(p) for p in parts.values()])
+            yield pa.RecordBatch.from_arrays([_signed(np.concatenate([*parts.values(), np.zeros(0, np.uint64)])), pa.array(names)], names=["part", "class"])
 
-def shared_parts(sketches: DataFrame) -> DataFrame:
-    """``part, doc_id, n_shingles`` for sketch parts that several classes have, each class by its first document.
+    return docs.select("text").mapInArrow(run, "part long, class long")
 
-    Parts are sent once, with nothing but their class.
-    """
+
+def first_of_class(sets: DataFrame) -> DataFrame:
+    """``class, first, n_shingles``: the smallest id among the documents of each set, and the set's size."""
+    return sets.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"))
+
+
+def shared_parts(parts: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``part, doc_id, n_shingles`` for sketch parts that several classes have, each class by its first document."""
     of_part = Window.partitionBy("part")
-    rows = sketches.select(F.explode("parts").alias("part"), "class")
-    shared = rows.withColumns({"_low": F.min("class").over(of_part), "_high": F.max("class").over(of_part)}).where("_low < _high")
-    return shared.select("part", "class").distinct().join(first_of_class(sketches), "class").select("part", F.col("first").alias("doc_id"), "n_shingles")
+    shared = parts.withColumns({"_low": F.min("class").over(of_part), "_high": F.max("class").over(of_part)}).where("_low < _high")
+    return shared.select("part", "class").distinct().join(firsts, "class").select("part", F.col("first").alias("doc_id"), "n_shingles")
 
 
 def still_apart(shared: DataFrame, links: DataFrame) -> DataFrame:
@@ -202,9 +220,9 @@ def links_in_blocks(members: DataFrame, sets: DataFrame, percent: int, block: in
     return cells.join(sets.select("doc_id", "shingles"), "doc_id").groupBy("part", "low", "high").applyInArrow(verify, "a long, b long")
 
 
-def similar_links(docs: DataFrame, sketches: DataFrame, words: int, percent: int, few: int = 40, block: int = 1024) -> DataFrame:
-    """``a, b``: links between first documents of different classes, enough to connect all that are linked."""
-    shared = stored(shared_parts(sketches), "parts")
+def similar_links(docs: DataFrame, firsts: DataFrame, words: int, percent: int, few: int = 40, block: int = 1024) -> DataFrame:
+    """``a, b``: links between the ``firsts`` of different classes, enough to connect all that are linked."""
+    shared = stored(shared_parts(class_parts(docs, words, percent), firsts), "parts")
     columns = lambda ids, sets: {"doc_id": ids, "n": pa.array([len(s) for s in sets], pa.int64()), "bits": _lists([parity_bits(s) for s in sets]), "shingles": _lists(sets)}
     needed = stored(shared.select("doc_id").distinct(), "needed")
     sets = stored(_mapped(docs.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), words, "doc_id long, n long, bits array<long>, shingles array<long>", columns), "sets")
@@ -232,10 +250,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     compared without regard to the case of A-Z.  Texts that are null or
     without words link with nothing.
     """
-    sketches = stored(sketched(docs, words, percent), "sketches")
-    found = components(similar_links(docs, sketches, words, percent))
-    joined = first_of_class(sketches).join(found, F.col("first") == F.col("node"), "left").select(F.col("class").alias("_class"), F.coalesce("component", "first").alias("component_id"))
-    return sketches.join(joined, F.col("class") == F.col("_class"), "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    sets = stored(classes(docs, words), "classes")
+    found = components(similar_links(docs, first_of_class(sets), words, percent))
+    joined = first_of_class(sets).join(found, F.col("first") == F.col("node"), "left").select(F.col("class").alias("_class"), F.coalesce("component", "first").alias("component_id"))
+    return sets.join(joined, F.col("class") == F.col("_class"), "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -41,9 +41,9 @@ def test_equals_all_pairs(spark):
     docs = spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id long, text string, part string")
     for words, percent in ((3, 90), (5, 80)):
         assert set(map(tuple, nd.similar_documents(docs, words, percent).collect())) == expected(rows, words, percent)
-    sketches = nd.sketched(docs, 3, 90)
-    whole = {tuple(r) for r in components.components(nd.similar_links(docs, sketches, 3, 90)).collect()}
-    assert whole == {tuple(r) for r in components.components(nd.similar_links(docs, sketches, 3, 90, few=2, block=7)).collect()}
+    firsts = nd.first_of_class(nd.classes(docs, 3))
+    whole = {tuple(r) for r in components.components(nd.similar_links(docs, firsts, 3, 90)).collect()}
+    assert whole == {tuple(r) for r in components.components(nd.similar_links(docs, firsts, 3, 90, few=2, block=7)).collect()}
 
 
 def test_one_of_each_group_stays(spark):
