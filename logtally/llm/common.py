@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -9,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtally.session import staged as stored
+from logtally.session import shared_dir, staged as stored
 
-__all__ = ["WORD", "documents", "labelled_sample", "ordered_rank", "remainder", "stored", "text_slices", "word_count"]
+__all__ = ["WORD", "bucketed", "documents", "labelled_sample", "ordered_rank", "remainder", "stored", "text_slices", "word_count"]
 
 # ASCII white space separates words; everything else belongs to one.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -40,6 +41,21 @@ def ordered_rank(df: DataFrame, keys: list[str], order: list[str], tie: list[str
     return joined.select(*df.columns, (F.col("_first") + F.col("_row")).alias(name))
 
 
+def bucketed(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder in buckets of ``key`` and read it back.
+
+    Joins on ``key`` then leave these rows where they lie and send only the
+    other side.  The catalog entry that buckets need goes at once; the files stay.
+    """
+    spark = df.sparkSession
+    table = f"{name}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", shared_dir(spark, name)).saveAsTable(table)
+    rows = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return rows
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices whose ``column`` texts total about ``most_bytes``.
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtally.llm.common import documents, stored, text_slices
+from logtally.llm.common import bucketed, documents, stored, text_slices
 from logtally.llm.components import components
 from logtally.llm.shingles import mixed, shingle_sets
 
@@ -225,7 +225,8 @@ def similar_links(docs: DataFrame, firsts: DataFrame, words: int, percent: int,
     shared = stored(shared_parts(class_parts(docs, words, percent), firsts), "parts")
     columns = lambda ids, sets: {"doc_id": ids, "n": pa.array([len(s) for s in sets], pa.int64()), "bits": _lists([parity_bits(s) for s in sets]), "shingles": _lists(sets)}
     needed = stored(shared.select("doc_id").distinct(), "needed")
-    sets = stored(_mapped(docs.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), words, "doc_id long, n long, bits array<long>, shingles array<long>", columns), "sets")
+    sets = _mapped(docs.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), words, "doc_id long, n long, bits array<long>, shingles array<long>", columns)
+    sets = bucketed(sets, "doc_id", "sets")
 
     # Each document with the first one that it shares a part with.
     members = still_apart(shared, docs.sparkSession.createDataFrame([], "a long, b long"))
