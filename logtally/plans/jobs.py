@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.expressions import with_time_partitions
-from logtally.operators import adhoc, diagnostics, geo, latency, load, outages, traffic, visitors, visits
+from logtally.operators import adhoc, diagnostics, geo, latency, load, outages, rate_limits, traffic, visitors, visits
 from logtally.operators import view as views
 from logtally.plans import ingest
 from logtally.plans.dashboard import site_dashboard as _site_dashboard
@@ -218,6 +218,10 @@ def peak_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.peak_load(access_view(spark, tables_dir))
 
 
+def rate_limit_trial(spark: SparkSession, tables_dir: str, rate: float = 1, burst: int = 5) -> DataFrame:
+    return rate_limits.rate_limit_trial(access_view(spark, tables_dir), rate, burst)
+
+
 def client_visits(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     return visits.client_visits(access_view(spark, tables_dir), gap_minutes)
 
