@@ -201,23 +201,51 @@ def _joins(ids: np.ndarray, group: np.ndarray, stray: np.ndarray, sets: list[np.
     return links
 
 
+def _with_partner(group: np.ndarray, stray: np.ndarray, sizes: np.ndarray, sketches: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which documents may be alike with one of another group, as far as sizes and sketches tell; one of each two is a stray."""
+    widths, found = np.array([len(b) for b in sketches]), np.zeros(len(sizes), bool)
+    for width in np.unique(widths):
+        # All sketches of at least this width, the wider ones folded to it.
+        wide = np.flatnonzero(widths >= width)
+        bits = np.stack([np.bitwise_xor.reduce(sketches[i].reshape(-1, width)) for i in wide])
+        narrow, n, own = widths[wide] == width, sizes[wide], group[wide]
+        for i in np.flatnonzero(stray[wide]):
+            differ = np.bitwise_count(bits ^ bits[i]).sum(axis=1, dtype=np.int64)
+            near = (differ * (100 + percent) <= (n + n[i]) * (100 - percent)) & (100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i]))
+            near &= (own != own[i]) & (narrow | narrow[i])
+            if near.any():
+                found[wide[near]] = found[wide[i]] = True
+    return found
+
+
 def links_in_blocks(members: DataFrame, sets: DataFrame, percent: int, block: int) -> DataFrame:
     """``a, b``: links between groups that share a part, found by comparing blocks of its documents.
 
-    ``members`` holds ``part, doc_id, group, stray, members``.
+    ``members`` holds ``part, doc_id, group, stray, members``.  Sketches are
+    compared first, and whole sets sent only for documents that may have a
+    partner in their block.
     """
     blocks = F.ceil(F.col("members") / block)
     own = F.pmod(F.xxhash64("doc_id"), blocks)
     cells = members.select("part", "doc_id", "group", "stray", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("against"))
     cells = cells.select("part", "doc_id", "group", "stray", F.least("own", "against").alias("low"), F.greatest("own", "against").alias("high"))
 
+    def narrow(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        group, stray, sizes = (cell.column(c).to_numpy() for c in ("group", "stray", "n"))
+        found = _with_partner(group, stray, sizes, [np.asarray(b.values).view(np.uint64) for b in cell.column("bits")], percent)
+        return cell.drop_columns(["n", "bits"]).filter(pa.array(found))
+
     def verify(cell: pa.Table) -> pa.Table:
         cell = cell.combine_chunks()
         ids, group, stray = (cell.column(c).to_numpy() for c in ("doc_id", "group", "stray"))
         found = _joins(ids, group, stray, [np.asarray(s.values).view(np.uint64) for s in cell.column("shingles")], percent)
         return pa.table([pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], []))], names=["a", "b"])
 
-    return cells.join(sets.select("doc_id", "shingles"), "doc_id").groupBy("part", "low", "high").applyInArrow(verify, "a long, b long")
+    in_cell, columns = ["part", "low", "high"], ["part", "low", "high", "doc_id", "group", "stray"]
+    cells = cells.join(sets.select("doc_id", "n", "bits"), "doc_id").select(*columns, "n", "bits")
+    cells = cells.groupBy(*in_cell).applyInArrow(narrow, "part long, low long, high long, doc_id long, group long, stray boolean")
+    return cells.join(sets.select("doc_id", "shingles"), "doc_id").groupBy(*in_cell).applyInArrow(verify, "a long, b long")
 
 
 def similar_links(docs: DataFrame, firsts: DataFrame, words: int, percent: int, few: int = 40, block: int = 1024) -> DataFrame:
