@@ -46,6 +46,16 @@ def test_equals_all_pairs(spark):
     assert whole == {tuple(r) for r in components.components(nd.similar_links(docs, firsts, 3, 90, few=2, block=7)).collect()}
 
 
+def test_long_sets_are_stored_in_short_rows(spark):
+    texts = {1: " ".join(f"w{i}" for i in range(1000)), 2: "one two", 3: " ".join(f"v{i}" for i in range(nd.SLICE + 2))}
+    sets = nd.sliced_sets(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 3)
+    rows = sets.collect()
+    assert sorted((r.doc_id, len(r.shingles)) for r in rows) == sorted([(1, nd.SLICE)] * 7 + [(1, 998 - 7 * nd.SLICE), (2, 1), (3, nd.SLICE)])
+    assert sorted((r.doc_id, r.n) for r in nd.sketches(sets).collect()) == [(1, 998), (2, 1), (3, nd.SLICE)]
+    whole = {r.doc_id: r.shingles for r in nd.whole_sets(sets, spark.createDataFrame([(1,), (1,), (2,)], "doc_id long")).collect()}
+    assert {i: (len(s), len(set(s))) for i, s in whole.items()} == {1: (998, 998), 2: (1, 1)}
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
     docs = spark.createDataFrame([(3, text), (5, text + " x"), (9, "other words"), (9, "other words"), (11, None), (12, None)], "doc_id long, text string")
