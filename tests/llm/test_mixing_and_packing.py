@@ -117,3 +117,11 @@ def test_plan_uses_every_piece():
         for length in way:
             used[length] += n
     assert (used == counts).all()
+
+
+def test_places_need_no_python_workers(spark, capsys):
+    pieces = spark.range(50).selectExpr("id as doc_id", "0L as start", "id % 7 + 1 as length")
+    packed = packing.pack_pieces(pieces, 8)
+    packed.explain()
+    assert "ExistingRDD" not in capsys.readouterr().out
+    assert packed.count() == 50 and packing.pack_pieces(pieces.limit(0), 8).count() == 0

@@ -82,3 +82,12 @@ def test_documents_query(spark, sf001):
         got = rows[r.doc_id]
         assert got.base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
         assert got.n_email == sum(k == "email" for k, _, _ in want) and set(filter(None, joined.split(","))) <= set(got.spans.split(","))
+
+
+def test_patterns_are_counted_in_one_search(spark, capsys):
+    docs = spark.createDataFrame([(1, "mail a.b@example.org or call +1 555 010 9999"), (2, None), (3, "nothing")], "doc_id long, text string")
+    counts = pd_.pattern_counts(docs.select(pd_.candidate_spans(F.col("text")).alias("candidates")))
+    counts.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    found = [s["pattern"] for r in docs.select(pd_.candidate_spans(F.col("text")).alias("c")).collect() for s in r.c]
+    assert {r.pattern: r["count"] for r in counts.collect()} == {p: found.count(p) for p in found} and found
