@@ -56,18 +56,28 @@ def compact_store(spark: SparkSession, store: str, target_bytes: int = 128 << 20
     return found.select(*PARTITION_COLUMNS, "row_count", "files_before", "files_after")
 
 
+def _moved_hours(places: DataFrame, networks: DataFrame) -> DataFrame:
+    """The hours of ``places`` in which an address is stored with another country or city than ``networks`` give it."""
+    old = ["_country", "_city"]
+    kept = places.select("remote_addr", *PARTITION_COLUMNS, F.col("country").alias("_country"), F.col("city").alias("_city"))
+    placed = geo_enrich(staged(kept, "places"), networks)
+    return placed.where(~(F.struct(*old).eqNullSafe(F.struct("country", "city")))).select(*PARTITION_COLUMNS).distinct()
+
+
 def refresh_store_geo(spark: SparkSession, store: str, networks: DataFrame) -> DataFrame:
     """Resolve every stored address again and return the whole store.
 
     Only hours in which a row's country or city changes are written again.
+    One address of each city and hour is resolved first, which is enough to
+    find most of them; only the other hours are searched address by address.
     """
     files = staged(current_files(spark, store), "files")
-    rows = _rows_of(spark, store, files)
-    old = ["_country", "_city"]
-    places = rows.select("remote_addr", *PARTITION_COLUMNS, F.col("country").alias("_country"), F.col("city").alias("_city")).distinct()
-    placed = geo_enrich(staged(places, "places"), networks)
-    changed = placed.where(~(F.struct(*old).eqNullSafe(F.struct("country", "city")))).select(*PARTITION_COLUMNS).distinct()
-    stale = staged(files.join(changed, PARTITION_COLUMNS, "left_semi"), "stale-files")
+    hour_place = [*PARTITION_COLUMNS, "country", "city"]
+    moved = staged(_moved_hours(_rows_of(spark, store, files).select("remote_addr", *hour_place).dropDuplicates(hour_place), networks), "moved-hours")
+    unsure = staged(files.join(moved, PARTITION_COLUMNS, "left_anti"), "unsure-files")
+    if unsure.take(1):
+        moved = moved.union(_moved_hours(_rows_of(spark, store, unsure).select("remote_addr", *hour_place).distinct(), networks))
+    stale = staged(files.join(moved, PARTITION_COLUMNS, "left_semi"), "stale-files")
     if stale.take(1):
         replace_files(geo_enrich(_rows_of(spark, store, stale), networks), store, stale, write_store)
     return read_store(spark, store)

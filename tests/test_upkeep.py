@@ -83,6 +83,45 @@ def test_places_follow_the_networks(spark, sf001, store):
     assert read_store(spark, store).select(*PARTITION_COLUMNS).distinct().count() > 48
 
 
+def _small_store(spark, rows):
+    path = tempfile.mkdtemp(prefix="logtally-places-") + "/store"
+    made = spark.createDataFrame(rows, "remote_addr string, hour int, country string, city string")
+    at = F.expr("timestamp_seconds(unix_seconds(TIMESTAMP '2026-02-01 00:00:00') + hour * 3600)")
+    write_store(made.withColumns({"timestamp": at, "year": F.lit(2026), "month": F.lit(2), "day": F.lit(1)}), path)
+    return path
+
+
+NETWORKS = "network string, country string, registered_country string, city string"
+
+
+def test_one_moved_address_among_many_is_found(spark):
+    # Addresses and places made up for this test: one address of hour 1 has moved, none of hour 2, and hour 3 has odd ones.
+    near = [(f"10.0.0.{i}", hour, "Here", "Town") for hour in (1, 2) for i in range(20)]
+    odd = [(None, 3, "", ""), ("", 3, "", ""), ("no address", 3, "Unknown", ""), (None, 3, None, None), ("10.0.0.1", 3, "Here", "Town"), ("10.0.0.1", 3, "Here", "Town")]
+    store = _small_store(spark, [*near, ("10.9.0.1", 1, "Here", "Town"), *odd])
+    networks = spark.createDataFrame([("10.0.0.0/24", "Here", None, "Town"), ("10.9.0.0/24", None, "There", None)], NETWORKS)
+    want = rows_of(geo_enrich(read_store(spark, store), networks).select(*STORED_COLUMNS))
+    assert rows_of(upkeep.refresh_store_geo(spark, store, networks)) == want
+    assert {r.hour for r in versions.current_files(spark, store).where("version IS NOT NULL").collect()} == {1, 3}
+    done = versions.versions(spark, store)
+    assert rows_of(upkeep.refresh_store_geo(spark, store, networks)) == want and versions.versions(spark, store) == done
+
+
+def test_one_address_of_a_city_shows_that_its_hour_moved(spark, monkeypatch):
+    # Addresses and places made up for this test.
+    store = _small_store(spark, [(f"10.0.0.{i}", hour, "Old", "Town") for hour in range(4) for i in range(50)])
+    resolved = []
+
+    def counted(rows, networks):
+        resolved.append(rows.count())
+        return geo_enrich(rows, networks)
+
+    monkeypatch.setattr(upkeep, "geo_enrich", counted)
+    networks = spark.createDataFrame([("10.0.0.0/24", "New", None, "Town")], NETWORKS)
+    assert {r.country for r in upkeep.refresh_store_geo(spark, store, networks).collect()} == {"New"}
+    assert resolved == [4, 200]  # an address for each hour, then the rows to write
+
+
 def test_archived_days_are_counted_once(spark, store):
     before = read_store(spark, store)
     days = lambda df, last: {(r.date, r.n, r.b) for r in df.where(f"date <= '{last}'").groupBy("date").agg(F.sum("request_count").alias("n"), F.sum("total_bytes").alias("b")).collect()}
