@@ -15,7 +15,8 @@ def client_visits(view: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
     Time is cut into slots as long as the pause: requests of one slot are
     always of one visit, so only slots have to be put in order, and a client
-    with a third of all requests has no more of them than any other.
+    with a third of all requests has no more of them than any other.  A visit is
+    named after its first slot, so only slots that continue one are looked up.
     """
     if gap_minutes <= 0:
         raise ValueError(f"gap_minutes must be positive, got {gap_minutes!r}")
@@ -26,8 +27,9 @@ def client_visits(view: DataFrame, gap_minutes: int = 30) -> DataFrame:
     in_order = Window.partitionBy("_ip").orderBy("_of")
     slots = rows.groupBy(F.col("ip").alias("_ip"), F.col("_slot").alias("_of")).agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"))
     before = F.lag("_last").over(in_order)
-    slots = slots.withColumn("_new", F.when(before.isNull() | (F.col("_first") - before > gap), F.col("_first")))
-    slots = slots.select("_ip", "_of", F.last("_new", ignorenulls=True).over(in_order).alias("_start"))
+    slots = slots.withColumn("_new", F.when(before.isNull() | (F.col("_first") - before > gap), F.col("_of")))
+    slots = slots.select("_ip", "_of", F.last("_new", ignorenulls=True).over(in_order).alias("_begun"))
+    continued = slots.where(F.col("_begun") < F.col("_of"))
 
     pages = rows.groupBy("ip", "_slot", "path").agg(
         F.min("_at").alias("_first"),
@@ -36,26 +38,25 @@ def client_visits(view: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.sum("bytes_sent").alias("_bytes"),
         F.count_if(F.col("status") >= 400).alias("_errors"),
     )
-    placed = pages.join(slots, (F.col("ip") == F.col("_ip")) & (F.col("_slot") == F.col("_of")))
-    by_page = placed.groupBy("ip", "_start", "path").agg(
+    placed = pages.join(continued, (F.col("ip") == F.col("_ip")) & (F.col("_slot") == F.col("_of")), "left").withColumn("_visit", F.coalesce("_begun", "_slot"))
+    by_page = placed.groupBy("ip", "_visit", "path").agg(
         F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").alias("_n"), F.sum("_bytes").alias("_bytes"), F.sum("_errors").alias("_errors")
     )
-    return by_page.groupBy("ip", "_start").agg(
-        F.max("_last").alias("_end"),
+    return by_page.groupBy("ip", "_visit").agg(
+        F.min(F.struct("_first", "path")).alias("_entry"),
+        F.min(F.struct((-F.col("_last")).alias("_before"), "path")).alias("_exit"),
         F.sum("_n").alias("requests"),
         F.count(F.lit(1)).alias("unique_paths"),
-        F.min(F.struct("_first", "path"))["path"].alias("entry_path"),
-        F.min(F.struct(-F.col("_last"), "path"))["path"].alias("exit_path"),
         F.sum("_bytes").alias("total_bytes"),
         F.sum("_errors").alias("errors"),
     ).select(
         "ip",
-        F.timestamp_micros("_start").alias("visit_start"),
-        F.timestamp_micros("_end").alias("visit_end"),
+        F.timestamp_micros("_entry._first").alias("visit_start"),
+        F.timestamp_micros(-F.col("_exit._before")).alias("visit_end"),
         "requests",
         "unique_paths",
-        "entry_path",
-        "exit_path",
+        F.col("_entry.path").alias("entry_path"),
+        F.col("_exit.path").alias("exit_path"),
         "total_bytes",
         "errors",
     )
