live_dashboard: keep only the columns that the reports read

Symptom: live_dashboard held the last week in memory with all 16 columns of the view for each batch, although the reports read 11 of them.
Evidence: The largest share of a batch's work was loading that week; referer, city, method, protocol and request time were loaded and never read.
Fix: Only the columns that the reports read are loaded from the store and kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1320 -> 1202 s, shuffle 2.92 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 10.78 -> 6.66 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 4450 -> 3971 s, shuffle 17.65 -> 17.65 GB, spill 0.00 -> 0.00 GB, read 69.17 -> 43.49 GB, longest task 39 -> 27 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1493 -> 1168 s, shuffle 2.84 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 10.54 -> 6.48 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtally.operators import traffic
 from logtally.operators.view import analysis_view, trailing_window
-from logtally.schema import STORED_COLUMNS
+from logtally.schema import PARTITION_COLUMNS, STORED_COLUMNS
 from logtally.session import to_utc_datetime
 from logtally.sources.parquet_store import read_store, write_store
 from logtally.sources.versions import add_rows
@@ -31,6 +31,9 @@ REPORTS = {
     "suspicious_ips": (traffic.suspicious_ips, "ip"),
 }
 
+# All that these reports read of the analysis view.
+REPORT_COLUMNS = ["ip", "path", "status", "bytes_sent", "user_agent", "country", "timestamp", *PARTITION_COLUMNS]
+
 
 def _chosen(reports: list[str] | None) -> list[str]:
     unknown = sorted(set(reports or []) - set(REPORTS))
@@ -80,7 +83,8 @@ def start_live_reports(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         add_rows(batch, store, f"{stream}-{batch_id}", write_store)
-        recent = trailing_window(analysis_view(read_store(spark, store)), now, days=7).persist()  # read once for all reports
+        recent = trailing_window(analysis_view(read_store(spark, store)), now, days=7)
+        recent = recent.select(*REPORT_COLUMNS).persist()  # read once for all reports
         report_measures(recent, now, names).coalesce(1).write.mode("overwrite").parquet(f"{figures}/batch={batch_id}")
         recent.unpersist()
 
