live_dashboard: load the kept week once before the reports start

Symptom: live_dashboard went through the week it keeps in memory twice for nearly every report of a batch.
Evidence: With seven reports the plan started seven stages to fill the same kept rows; one loaded them and six only read them again.
Fix: The rows are counted first, which fills them in one pass; the reports then find them ready.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1320 -> 1202 s, shuffle 2.92 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 10.78 -> 6.66 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 4450 -> 3971 s, shuffle 17.65 -> 17.65 GB, spill 0.00 -> 0.00 GB, read 69.17 -> 43.49 GB, longest task 39 -> 27 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1493 -> 1168 s, shuffle 2.84 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 10.54 -> 6.48 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -85,6 +85,7 @@ def start_live_reports(
         add_rows(batch, store, f"{stream}-{batch_id}", write_store)
         recent = trailing_window(analysis_view(read_store(spark, store)), now, days=7)
         recent = recent.select(*REPORT_COLUMNS).persist()  # read once for all reports
+        recent.count()  # fills it; else each report starts a pass of its own to do so
         report_measures(recent, now, names).coalesce(1).write.mode("overwrite").parquet(f"{figures}/batch={batch_id}")
         recent.unpersist()
 

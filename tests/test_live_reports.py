@@ -56,8 +56,10 @@ def test_reports_keep_only_what_they_read(spark, sf001, monkeypatch):
     work = tempfile.mkdtemp(prefix="logtally-live-")
     table(spark, sf001, "json_lines").select(*(f.name for f in JSON_LINE_SCHEMA.fields)).write.parquet(f"{work}/landing/lines")
     kept, measured = [], live.report_measures
-    monkeypatch.setattr(live, "report_measures", lambda view, now, names: kept.append((view.is_cached, {*view.columns})) or measured(view, now, names))
+    filled = lambda: len(spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    before = filled()
+    monkeypatch.setattr(live, "report_measures", lambda view, now, names: kept.append((filled() - before, {*view.columns})) or measured(view, now, names))
     parsed = js.parse_stream(js.json_line_stream(spark, f"{work}/landing"))
     live.start_live_reports(parsed, f"{work}/store", f"{work}/figures", f"{work}/ckpt", now=NOW, trigger={"availableNow": True}).awaitTermination()
-    assert kept == [(True, {*live.REPORT_COLUMNS})] and not {"referer", "city", "request_time"} & {*live.REPORT_COLUMNS}
+    assert kept == [(1, {*live.REPORT_COLUMNS})] and not {"referer", "city", "request_time"} & {*live.REPORT_COLUMNS}
     assert rows_of(live.current_figures(spark, f"{work}/figures")) == rows_of(measured(analysis_view(read_store(spark, f"{work}/store")), NOW, None))
